@@ -131,13 +131,17 @@ NOTIFY_SUBSCRIBERS_SQL = (
 # Every record fanned out, whatever its dates, nulls kept.
 NOTIFY_SUBSCRIBERS_AS_WRITTEN_SQL = "WITH " + PARSED_CAMPAIGNS_CTE + " " + _NOTIFY_SQL_BODY.format(clock=DEFAULT_AS_OF)
 
-# Each record judged at its own arrival second.
-NOTIFY_ON_ARRIVAL_SQL = (
-    "WITH " + PARSED_CAMPAIGNS_CTE + ", n AS ("
-    + _NOTIFY_SQL_BODY.format(clock=_ARRIVAL)
+# Notifications of records judged at their own arrival second, with the record position.
+ON_ARRIVAL_CTE = (
+    PARSED_CAMPAIGNS_CTE + ", n AS ("
+    + _NOTIFY_SQL_BODY.replace("SELECT ", 'SELECT p."partition" AS rec_partition, p."offset" AS rec_offset, ', 1).format(
+        clock=_ARRIVAL
+    )
     + f" WHERE p.adv_campaign_datetime_start <= {_ARRIVAL} AND {_ARRIVAL} <= p.adv_campaign_datetime_end"
-    + ") SELECT * FROM n WHERE " + _NOT_NULL
+    + " AND " + " AND ".join(f"p.{c} IS NOT NULL" for c in NOTIFICATION_COLUMNS if c not in ("client_id", "trigger_datetime_created"))
+    + " AND s.client_id IS NOT NULL)"
 )
+NOTIFY_ON_ARRIVAL_SQL = "WITH " + ON_ARRIVAL_CTE + " SELECT " + ", ".join(NOTIFICATION_COLUMNS) + " FROM n"
 
 # Joined rows with a null required column and the list of null columns.
 REJECTED_NOTIFICATIONS_SQL = (
