@@ -163,8 +163,8 @@ def notify_with_current_subscriptions(
 
 _CH = "ch AS (SELECT DISTINCT * FROM subscription_changes)"
 _LAST = (
-    "last AS (SELECT id, arg_max(op, change_id) AS op, arg_max(client_id, change_id) AS client_id, "
-    "arg_max(restaurant_id, change_id) AS restaurant_id FROM ch {where} GROUP BY id)"
+    "last AS (SELECT id, arg_max_null(op, change_id) AS op, arg_max_null(client_id, change_id) AS client_id, "
+    "arg_max_null(restaurant_id, change_id) AS restaurant_id FROM ch {where} GROUP BY id)"
 )
 _APPLIED = (
     "SELECT s.id, s.client_id, s.restaurant_id FROM subscriptions s WHERE s.id NOT IN (SELECT id FROM last) "
@@ -210,8 +210,8 @@ NOTIFY_WITH_CURRENT_SUBSCRIPTIONS_SQL = (
     f"WITH {PARSED_CAMPAIGNS_CTE}, {_CH}, rec AS (SELECT * FROM parsed WHERE "
     f"adv_campaign_datetime_start <= {notify.DEFAULT_AS_OF} AND {notify.DEFAULT_AS_OF} <= adv_campaign_datetime_end AND "
     + " AND ".join(f"{c} IS NOT NULL" for c in CAMPAIGN_FIELDS)
-    + "), last AS (SELECT r.\"partition\", r.\"offset\", c.id, arg_max(c.op, c.change_id) AS op, "
-    "arg_max(c.client_id, c.change_id) AS client_id, arg_max(c.restaurant_id, c.change_id) AS restaurant_id "
+    + "), last AS (SELECT r.\"partition\", r.\"offset\", c.id, arg_max_null(c.op, c.change_id) AS op, "
+    "arg_max_null(c.client_id, c.change_id) AS client_id, arg_max_null(c.restaurant_id, c.change_id) AS restaurant_id "
     "FROM rec r JOIN ch c ON c.changed_at <= r.\"timestamp\" GROUP BY ALL), "
     "members AS (SELECT r.\"partition\", r.\"offset\", s.client_id FROM rec r JOIN subscriptions s "
     "ON s.restaurant_id = r.restaurant_id WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.\"partition\" = r.\"partition\" "
