@@ -53,26 +53,36 @@ def _string_field(parsed: Column, text: Column, name: str) -> Column:
     token_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
     )
-    return F.when(suspicious & (token_type != F.lit("STRING")), F.lit(None)).otherwise(raw)
+    return F.when(suspicious, F.when(token_type == F.lit("STRING"), raw)).otherwise(raw)
+
+
+def _fields(parsed: Column, text: Column) -> list[Column]:
+    fields = [_string_field(parsed, text, name).alias(name) for name in CAMPAIGN_STRING_FIELDS]
+    return fields + [parsed.getField(name).alias(name) for name in CAMPAIGN_TIME_FIELDS]
 
 
 def campaign_struct(value: Column) -> Column:
-    """Parse a binary or string campaign value into the eight-field struct."""
+    """Parse a binary or string campaign value into the eight-field struct, as one column.
+
+    Prefer :func:`parse_campaigns` for frames: it parses each value once.
+    """
     text = _text(value)
-    parsed = F.from_json(text, CAMPAIGN_SCHEMA)
-    fields = [_string_field(parsed, text, name).alias(name) for name in CAMPAIGN_STRING_FIELDS]
-    fields += [parsed.getField(name).alias(name) for name in CAMPAIGN_TIME_FIELDS]
-    return F.struct(*fields)
+    return F.struct(*_fields(F.from_json(text, CAMPAIGN_SCHEMA), text))
 
 
 def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Topic records to flat campaign rows: the kept record columns plus the eight fields.
 
     Every record yields one row, including those whose value does not parse.
+    The parse result passes through a one-row generator: filters on campaign
+    fields (null checks, the activity window) cannot be pushed below it, so
+    each value is parsed exactly once instead of once per filter term.
     """
-    return df.select(*keep, campaign_struct(F.col("value")).alias("_campaign")).select(
-        *keep, *[F.col("_campaign").getField(name).alias(name) for name in CAMPAIGN_FIELDS]
+    text = _text(F.col("value"))
+    parsed = df.select(
+        *keep, F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, CAMPAIGN_SCHEMA).alias("_c"))))
     )
+    return parsed.select(*keep, *_fields(F.col("_c"), F.col("_text")))
 
 
 def flatten_campaigns(df: DataFrame, struct_col: str = "campaign", keep: Iterable[str] = ()) -> DataFrame:

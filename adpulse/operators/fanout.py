@@ -25,6 +25,8 @@ from adpulse.schemas import NOTIFICATION_COLUMNS
 
 # Rows per key and side above which a key is split over several join tasks.
 DEFAULT_BUCKET_ROWS = 200_000
+# Campaign bytes up to which a (persisted, measured) campaign frame is broadcast.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _hot_keys(df: DataFrame, key: str, bucket_rows: int, name: str) -> DataFrame:
@@ -91,13 +93,21 @@ def match_subscribers(
     subscriptions: DataFrame,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     campaign_identity: Sequence[str] = ("topic", "partition", "offset"),
-    split_campaigns: bool | None = None,
+    split_campaigns: bool = False,
 ) -> DataFrame:
     """One row per (campaign record, subscription row) with equal restaurant_id.
 
     Ids compare exactly, case and white space included; null ids match nothing.
     Repeated records and repeated subscriptions multiply, as an inner join does.
     The subscription ``id`` is kept as ``subscription_id``.
+
+    Subscription rows of popular restaurants are always split into buckets.
+    Counting campaign records per restaurant would mean parsing the topic a
+    second time, so by default the campaign side of a hot restaurant is split
+    by adaptive execution's skew-join handling instead, which cuts an oversized
+    shuffle partition of that side into pieces at run time
+    (``spark.sql.adaptive.skewJoin.enabled``); pass ``split_campaigns=True`` to
+    split it explicitly.
     """
     subs = subscriptions.select(
         F.col("id").alias("subscription_id"), "client_id", "restaurant_id"
@@ -113,6 +123,46 @@ def match_subscribers(
     )
 
 
+def campaign_bytes(campaigns: DataFrame) -> int:
+    """Approximate in-memory size of a campaign frame: the bytes of its text columns
+    plus a fixed allowance per row. One aggregation; persist the frame first."""
+    text = [c for c, t in campaigns.dtypes if t == "string"]
+    size = F.lit(64)
+    for c in text:
+        size = size + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    total = campaigns.agg(F.sum(size)).first()[0]
+    return int(total or 0)
+
+
+def match_subscribers_measured(
+    campaigns: DataFrame,
+    subscriptions: DataFrame,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    campaign_identity: Sequence[str] = ("topic", "partition", "offset"),
+) -> DataFrame:
+    """:func:`match_subscribers` for a bounded campaign frame, such as one micro-batch.
+
+    The campaigns are measured first (persist them beforehand). When they fit in
+    ``broadcast_bytes`` they are broadcast and the subscription table is
+    scanned in parallel with no shuffle at all, so a popular restaurant's
+    subscribers stay spread over the scan's tasks. Larger frames use the
+    bucketed shuffle join.
+    """
+    if campaign_bytes(campaigns) <= broadcast_bytes:
+        subs = subscriptions.select(
+            F.col("id").alias("subscription_id"), "client_id", "restaurant_id"
+        ).where(F.col("restaurant_id").isNotNull())
+        # The fan-out inherits the scan's partitions. A table small enough to be
+        # read by fewer tasks than the cluster has cores is spread out first;
+        # large tables already scan in parallel and are left alone.
+        parallelism = subs.sparkSession.sparkContext.defaultParallelism
+        if subs.rdd.getNumPartitions() < parallelism:
+            subs = subs.repartition(parallelism)
+        return subs.join(F.broadcast(campaigns.where(F.col("restaurant_id").isNotNull())), "restaurant_id")
+    return match_subscribers(campaigns, subscriptions, bucket_rows, campaign_identity)
+
+
 def project_notifications(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ten notification columns in their canonical order, plus any kept columns."""
     return df.select(*NOTIFICATION_COLUMNS, *keep)

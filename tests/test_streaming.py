@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators.activity import is_active
 from adpulse.plans import notify, subscriptions as subplans
 from adpulse.schemas import NOTIFICATION_COLUMNS
 from adpulse.session import new_run_dir
@@ -50,9 +51,11 @@ def test_stream_in_batches_equals_batch_and_replay_is_idempotent(spark, data_roo
 
     # Replaying batch 0 rewrites its folders instead of adding a second copy.
     parsed = notify.campaign_records(spark, tables_dir)
-    replay = notify.fan_out(parsed, subs, notify.DEFAULT_AS_OF, keep=delivery.KEEP)
-    delivery.deliver_batch(replay, 0, sinks(run))
-    delivery.deliver_batch(replay, 0, sinks(run))
+    live = parsed.where(is_active(F.lit(notify.DEFAULT_AS_OF))).withColumn(
+        "trigger_datetime_created", F.lit(notify.DEFAULT_AS_OF).cast("long")
+    )
+    delivery.notify_and_deliver(live, 0, subs, sinks(run))
+    delivery.notify_and_deliver(live, 0, subs, sinks(run), broadcast_bytes=0)
     first = delivery.read_feedback_sink(spark, f"{run}/feedback").where("batch_id = 0")
     assert first.count() == expected.count()
 
