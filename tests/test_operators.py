@@ -113,3 +113,42 @@ def test_lag_quantiles_within_one_percent_of_rank(spark, data_root):
             hi = sum(v <= got for v in values)
             target = q * len(values)
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_subscription_communities_against_union_find(spark, data_root):
+    from adpulse.plans.audience import subscription_communities
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    subs = [(r.client_id, r.restaurant_id) for r in spark.read.parquet(f"{tables_dir}/subscriptions.parquet").collect()]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for c, r in subs:
+        parent[find(("client", c))] = find(("restaurant", r))
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), []).append(node)
+    want = {}
+    for members in groups.values():
+        least = min(n for k, n in members if k == "restaurant")
+        for node in members:
+            want[node] = least
+    got = {(r.kind, r.node_id): r.component for r in subscription_communities(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_components_on_a_chain(spark):
+    from adpulse.operators.graph import bipartite_components
+
+    # A made-up chain c0-r1-c1-r2-c2-r3 plus a separate pair c9-r9.
+    edges = spark.createDataFrame(
+        [("c0", "r3"), ("c0", "r2"), ("c1", "r2"), ("c1", "r1"), ("c2", "r1"), ("c9", "r9")], "c string, r string"
+    )
+    left, right = bipartite_components(edges, "c", "r")
+    assert {r.node_id: r.component for r in right.collect()} == {"r1": "r1", "r2": "r1", "r3": "r1", "r9": "r9"}
+    assert {r.node_id: r.component for r in left.collect()} == {"c0": "r1", "c1": "r1", "c2": "r1", "c9": "r9"}
