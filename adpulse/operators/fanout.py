@@ -11,7 +11,8 @@ records are spread over buckets and the matching subscription rows repeated.
 Each (restaurant, campaign bucket, subscription bucket) then forms one join
 task of bounded size. The table of hot keys has at most
 ``rows / bucket_rows`` entries per side, so it is always small enough to
-broadcast; cold keys join with a single bucket and no repetition.
+broadcast; cold keys join with a single bucket and no repetition, and with no
+hot key at all the join is a plain shuffle join.
 """
 
 from __future__ import annotations
@@ -51,8 +52,12 @@ def skew_split_join(
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys over several tasks.
 
-    Rows are assigned to buckets by a hash of their identity columns, so a
-    recomputed partition lands in the same buckets after an executor loss.
+    Hot keys are found first, in a small job of their own: a key is hot on a
+    side when it has more than ``bucket_rows`` rows there, so there are at most
+    ``rows / bucket_rows`` of them and the table is small enough to bring to
+    the driver and broadcast. Without hot keys this is a plain join. Rows are
+    assigned to buckets by a hash of their identity columns, so a recomputed
+    partition lands in the same buckets after an executor loss.
     ``split_left`` defaults to splitting the left side only for batch frames
     (a streaming side cannot be counted ahead of its micro-batch).
     """
@@ -64,22 +69,27 @@ def skew_split_join(
         hot = left_hot.join(right_hot, key, "full_outer")
     else:
         hot = right_hot.withColumn("_lb", F.lit(None).cast("int"))
-    hot = F.broadcast(hot.select(key, "_lb", "_rb"))
+    hot = hot.select(key, "_lb", "_rb")
+    hot_rows = hot.collect()
+    lhs = left.where(F.col(key).isNotNull())
+    rhs = right.where(F.col(key).isNotNull())
+    if not hot_rows:
+        return lhs.join(rhs, key, "inner")
+    spark = left.sparkSession
+    hot = F.broadcast(spark.createDataFrame(hot_rows, hot.schema))
 
     def buckets(df: DataFrame) -> DataFrame:
         return df.join(hot, key, "left").withColumns(
             {"_lb": F.coalesce(F.col("_lb"), F.lit(1)), "_rb": F.coalesce(F.col("_rb"), F.lit(1))}
         )
 
-    lhs = buckets(left.where(F.col(key).isNotNull()))
-    lhs = lhs.withColumns(
+    lhs = buckets(lhs).withColumns(
         {
             "_lk": F.pmod(F.xxhash64(*left_identity), F.col("_lb").cast("long")),
             "_rk": F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rb").cast("long") - 1)),
         }
     ).drop("_lb", "_rb")
-    rhs = buckets(right.where(F.col(key).isNotNull()))
-    rhs = rhs.withColumns(
+    rhs = buckets(rhs).withColumns(
         {
             "_rk": F.pmod(F.xxhash64(*right_identity), F.col("_rb").cast("long")),
             "_lk": F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lb").cast("long") - 1)),

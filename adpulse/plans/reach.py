@@ -21,6 +21,7 @@ from adpulse.operators.quality import any_null
 from adpulse.plans import notify
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import CAMPAIGN_FIELDS
+from adpulse.session import ensure_checkpoint_dir
 from adpulse.sources.tables import read_table
 
 # Relative standard deviation of the distinct-client sketches (5% bound at 2.5 sigma).
@@ -43,6 +44,14 @@ def audience(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate that feeds both a hot-key count and a join, so the
+    topic is parsed once. Aggregates hold one row per campaign or restaurant-day,
+    far fewer than the records behind them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _inputs(spark: SparkSession, tables_dir: str):
     parsed = notify.campaign_records(spark, tables_dir)
     subs = read_table(spark, tables_dir, "subscriptions")
@@ -52,7 +61,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 def campaign_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign: notifications, distinct clients reached and records that produced them."""
     parsed, subs = _inputs(spark, tables_dir)
-    per_campaign = (
+    per_campaign = _materialise(
         delivering_records(parsed).groupBy("restaurant_id", "adv_campaign_id").agg(F.count(F.lit(1)).alias("records"))
     )
     joined = skew_split_join(
@@ -118,7 +127,7 @@ def idle_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_daily_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client and UTC day of delivery: notifications, restaurants and campaigns."""
     parsed, subs = _inputs(spark, tables_dir)
-    per_day = (
+    per_day = _materialise(
         delivering_records(parsed)
         .withColumn("day", utc_day(F.col("trigger_datetime_created")))
         .groupBy("restaurant_id", "day")
