@@ -40,10 +40,6 @@ def offset_gaps(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     return inner.unionByName(across).withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def _first_of(value_col: str = "value"):
-    return F.min(F.struct("timestamp", "partition", "offset")).alias("_first")
-
-
 def first_copies(records: DataFrame) -> DataFrame:
     """One row per distinct non-null value: the earliest record carrying it and the copy count.
 
@@ -54,7 +50,7 @@ def first_copies(records: DataFrame) -> DataFrame:
     return (
         records.where(F.col("value").isNotNull())
         .groupBy("value")
-        .agg(_first_of(), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"), F.count(F.lit(1)).alias("copies"))
         .select(
             F.col("_first.partition").alias("partition"),
             F.col("_first.offset").alias("offset"),

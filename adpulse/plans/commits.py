@@ -187,3 +187,19 @@ NOTIFICATIONS_PER_BATCH_SQL = (
     "b.committed_at FROM (SELECT batch_id, max(committed_at) AS committed_at FROM b GROUP BY batch_id) b "
     "LEFT JOIN recs USING (batch_id) LEFT JOIN notes USING (batch_id)"
 )
+
+# Every problem of the offset log, by brute force over ordered batches.
+COMMIT_LOG_CHECK_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM batch_commits), o AS (SELECT *, lag(end_offset) OVER "
+    "(PARTITION BY topic, \"partition\" ORDER BY batch_id, start_offset, end_offset) AS prev_end, "
+    "max(CASE WHEN committed_at IS NOT NULL THEN 1 ELSE 0 END) OVER (PARTITION BY topic, \"partition\" "
+    "ORDER BY batch_id RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_committed FROM d) "
+    "SELECT DISTINCT * FROM ("
+    "SELECT batch_id, topic, \"partition\", 'negative_range' AS problem FROM o WHERE end_offset < start_offset "
+    "UNION ALL SELECT batch_id, topic, \"partition\", 'gap' FROM o WHERE start_offset > prev_end "
+    "UNION ALL SELECT batch_id, topic, \"partition\", 'overlap' FROM o WHERE start_offset < prev_end "
+    "UNION ALL SELECT batch_id, topic, \"partition\", 'uncommitted_before_committed' FROM o "
+    "WHERE committed_at IS NULL AND later_committed = 1 "
+    "UNION ALL SELECT batch_id, topic, \"partition\", 'repeated_batch' FROM batch_commits "
+    "GROUP BY batch_id, topic, \"partition\" HAVING count(*) > 1)"
+)
