@@ -12,7 +12,7 @@ from adpulse.operators.quality import any_null
 from adpulse.plans import notify
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import CAMPAIGN_FIELDS, NOTIFICATION_COLUMNS
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, read_topic_table
 
 # Offsets per block when placing records into batches (see batch_records).
 OFFSET_BLOCK = 1 << 20
@@ -136,7 +136,7 @@ def notifications_per_batch(spark: SparkSession, tables_dir: str, as_of: int = n
 def resume_after_stop(spark: SparkSession, tables_dir: str, as_of: int = notify.DEFAULT_AS_OF) -> DataFrame:
     """Notifications at ``as_of`` that a restarted job must still deliver: those of
     records at or after each partition's resume offset, with their position."""
-    records = read_table(spark, tables_dir, "campaign_topic")
+    records = read_topic_table(spark, tables_dir)
     pending = topic_log.pending_records(records, read_table(spark, tables_dir, "batch_commits"))
     parsed = parse_campaigns(pending, keep=notify.RECORD_POSITION)
     subs = read_table(spark, tables_dir, "subscriptions")

@@ -17,7 +17,7 @@ from adpulse.operators.activity import arrival_second, clock_column, is_active
 from adpulse.operators.quality import check_required
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import NOTIFICATION_COLUMNS
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_table, read_topic_table
 
 # A mid-March 2026 instant (2026-03-15 12:00 UTC), the default run clock.
 DEFAULT_AS_OF = 1773576000
@@ -27,7 +27,7 @@ RECORD_POSITION = ("topic", "partition", "offset", "timestamp")
 
 def campaign_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed campaign records with their topic position and arrival time."""
-    return parse_campaigns(read_table(spark, tables_dir, "campaign_topic"), keep=RECORD_POSITION)
+    return parse_campaigns(read_topic_table(spark, tables_dir), keep=RECORD_POSITION)
 
 
 def fan_out(
