@@ -17,7 +17,7 @@ def same(a, b):
 def test_triggers_parse_back_to_notifications(spark, data_root):
     tables_dir = os.path.join(data_root, "odd")
     triggers = notify.notification_triggers(spark, tables_dir)
-    for r in triggers.limit(2000).collect():
+    for r in triggers.collect():
         obj = json.loads(r.value)
         assert None not in obj.values()
         assert json.dumps(obj, ensure_ascii=False, separators=(",", ":")) == r.value

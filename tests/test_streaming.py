@@ -105,3 +105,34 @@ def test_change_feed_in_batches_and_replayed(spark, data_root):
     tables.apply_change_batch(spark, changes, f"{run}/table")
     again = tables.read_subscription_table(spark, f"{run}/table")
     assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+
+
+def test_as_written_stream_delivers_every_joined_row(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    run = new_run_dir(spark, "as-written-test")
+    subs = spark.read.parquet(f"{tables_dir}/subscriptions.parquet")
+    q = delivery.run_notifications(
+        spark, TopicSource(path=f"{tables_dir}/campaign_topic.parquet"), subs,
+        delivery.DeliverySinks(feedback=TableStore(path=f"{run}/feedback"), triggers=TopicSource(path=f"{run}/t")),
+        f"{run}/ck", as_of=notify.DEFAULT_AS_OF, available_now=True, as_written=True,
+    )
+    q.awaitTermination()
+    got = delivery.read_feedback_sink(spark, f"{run}/feedback").select(*NOTIFICATION_COLUMNS)
+    want = notify.notify_subscribers_as_written(spark, tables_dir)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_published_campaigns_parse_back(spark, data_root):
+    from adpulse.functions.campaign_json import parse_campaigns
+    from adpulse.plans import topic as topic_jobs
+    from adpulse.schemas import CAMPAIGN_FIELDS
+    from adpulse.sources.topic import publish_campaigns, read_topic
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    run = new_run_dir(spark, "publish-test")
+    landed = topic_jobs.parse_campaigns(spark, tables_dir).select(*CAMPAIGN_FIELDS)
+    publish_campaigns(landed, TopicSource(topic="replay", path=f"{run}/topic"))
+    back = parse_campaigns(read_topic(spark, TopicSource(path=f"{run}/topic")), keep=()).select(*CAMPAIGN_FIELDS)
+    assert back.count() == landed.count()
+    assert back.exceptAll(landed).count() == 0
