@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.campaign_json import parse_campaigns
 from adpulse.operators import topic_log
-from adpulse.operators.fanout import skew_split_join
 from adpulse.operators.quality import any_null
 from adpulse.plans import notify
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
@@ -114,18 +113,22 @@ def notifications_per_batch(spark: SparkSession, tables_dir: str, as_of: int = n
     )
     subs = read_table(spark, tables_dir, "subscriptions").where(F.col("client_id").isNotNull())
     reach = subs.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_subs"))
-    live = in_batch.where("_live")
-    fanned = skew_split_join(
-        live.select("batch_id", "topic", "partition", "offset", "restaurant_id"),
-        reach,
-        "restaurant_id",
-        ("topic", "partition", "offset"),
-        ("restaurant_id",),
+    # Records are counted per (batch, restaurant) in one pass, live ones apart,
+    # before meeting the per-restaurant subscription counts: only aggregates
+    # are joined.
+    per_restaurant = in_batch.groupBy("batch_id", "restaurant_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.count(F.when(F.col("_live"), F.lit(1))).alias("_live")
+    )
+    per_batch = (
+        per_restaurant.join(reach, "restaurant_id", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.sum("_records").alias("records"),
+            F.sum(F.col("_live") * F.coalesce(F.col("_subs"), F.lit(0))).alias("notifications"),
+        )
     )
-    per_batch_notes = fanned.groupBy("batch_id").agg(F.sum("_subs").alias("notifications"))
-    per_batch_recs = in_batch.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
     batch_ids = committed.groupBy("batch_id").agg(F.max("committed_at").alias("committed_at"))
-    return batch_ids.join(per_batch_recs, "batch_id", "left").join(per_batch_notes, "batch_id", "left").select(
+    return batch_ids.join(per_batch, "batch_id", "left").select(
         "batch_id",
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),
         F.coalesce("notifications", F.lit(0)).cast("long").alias("notifications"),
