@@ -136,3 +136,58 @@ def test_published_campaigns_parse_back(spark, data_root):
     back = parse_campaigns(read_topic(spark, TopicSource(path=f"{run}/topic")), keep=()).select(*CAMPAIGN_FIELDS)
     assert back.count() == landed.count()
     assert back.exceptAll(landed).count() == 0
+
+
+def test_failure_between_sinks_then_restart(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    run = new_run_dir(spark, "failure-test")
+    subs = spark.read.parquet(f"{tables_dir}/subscriptions.parquet")
+    # The trigger sink of the first run points below a plain file, so its write fails
+    # after the feedback table has been written.
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{run}/blocker")
+    blocker_file = [p for p in os.listdir(f"{run}/blocker") if p.endswith(".parquet")][0]
+    broken = delivery.DeliverySinks(
+        feedback=TableStore(path=f"{run}/feedback"),
+        triggers=TopicSource(path=f"{run}/blocker/{blocker_file}/triggers"),
+        quarantine=TableStore(path=f"{run}/quarantine"),
+    )
+    source = TopicSource(path=f"{tables_dir}/campaign_topic.parquet")
+    q = delivery.run_notifications(spark, source, subs, broken, f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
+                                   available_now=True)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert delivery.read_feedback_sink(spark, f"{run}/feedback").count() > 0
+    q = delivery.run_notifications(spark, source, subs, sinks(run), f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
+                                   available_now=True)
+    q.awaitTermination()
+    expected = notify.notify_subscribers_batch(spark, tables_dir).count()
+    assert delivery.read_feedback_sink(spark, f"{run}/feedback").count() == expected
+    assert spark.read.parquet(f"{run}/triggers").count() == expected
+
+
+def test_new_subscriptions_reach_only_later_batches(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    run = new_run_dir(spark, "freshness-test")
+    split_topic(spark, tables_dir, f"{run}/topic", 2)
+    base = spark.read.parquet(f"{tables_dir}/subscriptions.parquet")
+    base.write.parquet(f"{run}/subs")
+    live = notify.notify_subscribers_batch(spark, tables_dir).select("restaurant_id").distinct().first()[0]
+
+    def loader():
+        return spark.read.parquet(f"{run}/subs")
+
+    source = TopicSource(path=f"{run}/topic")
+    q = delivery.run_notifications(spark, source, loader, sinks(run), f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
+                                   available_now=True, max_records_per_batch=1)
+    q.awaitTermination()
+    # A made-up client subscribes after the first run; new records arrive after that.
+    spark.createDataFrame([(10**12, "late-client", live)], base.schema).write.mode("append").parquet(f"{run}/subs")
+    records = spark.read.parquet(f"{tables_dir}/campaign_topic.parquet")
+    records.withColumn("offset", F.col("offset") + 10**9).write.mode("append").parquet(f"{run}/topic")
+    q = delivery.run_notifications(spark, source, loader, sinks(run), f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
+                                   available_now=True, max_records_per_batch=1)
+    q.awaitTermination()
+    delivered = delivery.read_feedback_sink(spark, f"{run}/feedback")
+    late = delivered.where(F.col("client_id") == "late-client")
+    assert late.count() > 0
+    assert late.where(F.col("batch_id") < 2).count() == 0
