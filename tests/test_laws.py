@@ -47,3 +47,25 @@ def test_republished_values_parse_to_the_same_fields(spark, data_root):
         F.col("restaurant_id").isNotNull() & F.col("adv_campaign_id").isNotNull()
     )
     assert same(reparsed.select("partition", "offset", *CAMPAIGN_FIELDS), original)
+
+
+def test_watermarked_hours_match_brute_force(spark, data_root):
+    import datetime as dt
+
+    from adpulse.plans.streams import hourly_created_campaigns_watermarked
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    created = [r.datetime_created for r in topic.parse_campaigns(spark, tables_dir).collect()
+               if r.datetime_created is not None]
+    counts = {}
+    for c in created:
+        counts[c - c % 3600] = counts.get(c - c % 3600, 0) + 1
+    watermark = max(created) - 3600
+    got = {int(r.hour_start.replace(tzinfo=dt.timezone.utc).timestamp()): r.campaigns
+           for r in hourly_created_campaigns_watermarked(spark, tables_dir).collect()}
+    assert got, "closed hours are emitted"
+    for hour, n in got.items():
+        assert counts[hour] == n
+    for hour in counts:
+        if hour + 3600 <= watermark:
+            assert hour in got
