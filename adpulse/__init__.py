@@ -11,4 +11,4 @@ Everything is expressed with the DataFrame API so the same transforms run on bat
 tables and on Structured Streaming inputs.
 """
 
-__all__ = ["schemas"]
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,13 +15,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, materialised intermediate tables and sink folders of
     jobs that are not given explicit locations live below it, so that a lost
-    executor or a restarted driver finds them again.
+    executor or a restarted driver finds them again. Only a local-mode session
+    without the setting gets a private folder of its own; on a cluster the
+    setting is required.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its work in a private folder.
+        root = tempfile.mkdtemp(prefix="adpulse-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder for checkpoints and job output"
