@@ -49,3 +49,11 @@ def test_append_notifications_by_name(spark):
     back = read_store(spark, store, NOTIFICATION_COLUMNS)
     assert back.count() == 2
     assert back.where(F.col("client_id") == "v-client_id").count() == 2
+
+
+def test_command_line_arguments():
+    from adpulse.streaming.__main__ import parse_args
+
+    args = parse_args(["--brokers", "b:9092", "--topic-in", "in", "--topic-out", "out", "--pg-host", "h",
+                       "--pg-db", "d", "--pg-user", "u", "--checkpoint", "/shared/ck", "--trigger", "30 seconds"])
+    assert args.max_records_per_batch == 200_000 and args.trigger == "30 seconds" and not args.as_written
