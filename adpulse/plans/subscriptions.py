@@ -153,8 +153,10 @@ def notify_with_current_subscriptions(
     versions = subops.subscription_versions(_subs(spark, tables_dir), _changes(spark, tables_dir)).where(
         F.col("client_id").isNotNull()
     )
+    # Popular restaurants' subscription versions are bucketed; the campaign side
+    # is left to adaptive skew-join splitting so the topic is parsed once.
     joined = skew_split_join(
-        live, versions, "restaurant_id", ("topic", "partition", "offset"), ("id", "valid_from")
+        live, versions, "restaurant_id", ("topic", "partition", "offset"), ("id", "valid_from"), split_left=False
     )
     return joined.where(subops.held_at(F.col("valid_from"), F.col("valid_to"), F.col("timestamp"))).select(
         *NOTIFICATION_COLUMNS
