@@ -152,3 +152,23 @@ def test_components_on_a_chain(spark):
     left, right = bipartite_components(edges, "c", "r")
     assert {r.node_id: r.component for r in right.collect()} == {"r1": "r1", "r2": "r1", "r3": "r1", "r9": "r9"}
     assert {r.node_id: r.component for r in left.collect()} == {"c0": "r1", "c1": "r1", "c2": "r1", "c9": "r9"}
+
+
+def test_join_size_is_sum_of_products(spark):
+    from collections import Counter
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    keys = st.lists(st.sampled_from(["a", "b", "B", "b ", "c", None]), min_size=0, max_size=30)
+
+    @settings(max_examples=8, deadline=None)
+    @given(keys, keys, st.integers(min_value=1, max_value=4))
+    def check(left_keys, right_keys, bucket_rows):
+        left = spark.createDataFrame(list(enumerate(left_keys)), "lid long, key string")
+        right = spark.createDataFrame(list(enumerate(right_keys)), "rid long, key string")
+        got = skew_split_join(left, right, "key", ["lid"], ["rid"], bucket_rows=bucket_rows).count()
+        lc, rc = Counter(k for k in left_keys if k is not None), Counter(k for k in right_keys if k is not None)
+        assert got == sum(n * rc[k] for k, n in lc.items())
+
+    check()
