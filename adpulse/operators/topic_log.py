@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,3 +108,17 @@ def pending_records(records: DataFrame, commits: DataFrame) -> DataFrame:
     return records.join(resume, ["topic", "partition"]).where(F.col("offset") >= F.col("resume_offset")).drop(
         "resume_offset"
     )
+
+
+def kafka_starting_offsets(resume: DataFrame) -> str:
+    """Kafka's ``startingOffsets`` JSON for the resume offsets of :func:`resume_offsets`.
+
+    Restarts the notification job from the offset log when its checkpoint is
+    lost: every partition resumes at the end of its last committed batch, so no
+    committed record is delivered again. The frame has one row per topic
+    partition, a number fixed by the topic's configuration, so it is collected.
+    """
+    offsets: dict[str, dict[str, int]] = {}
+    for row in resume.select("topic", "partition", "resume_offset").collect():
+        offsets.setdefault(row.topic, {})[str(row.partition)] = int(row.resume_offset)
+    return json.dumps(offsets, sort_keys=True)

@@ -172,3 +172,42 @@ def test_join_size_is_sum_of_products(spark):
         assert got == sum(n * rc[k] for k, n in lc.items())
 
     check()
+
+
+def test_kafka_starting_offsets_from_the_commit_log(spark, data_root):
+    import json
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    records = spark.read.parquet(f"{tables_dir}/campaign_topic.parquet")
+    commits = spark.read.parquet(f"{tables_dir}/batch_commits.parquet")
+    offsets = json.loads(topic_log.kafka_starting_offsets(topic_log.resume_offsets(records, commits)))
+    committed = commits.where("committed_at IS NOT NULL").collect()
+    for (t, p), end in {(r.topic, r.partition): r.end_offset
+                        for r in sorted(committed, key=lambda r: r.batch_id)}.items():
+        assert offsets[t][str(p)] == end
+
+
+def test_landing_and_unsubscribe_writers(spark, data_root):
+    from adpulse.plans.subscriptions import unsubscribe_and_log, unsubscribe_from_feedback
+
+    tables_dir = os.path.join(data_root, "odd")
+    run = new_run_dir(spark, "writers-test")
+    records = spark.read.parquet(f"{tables_dir}/campaign_topic.parquet")
+    topic.land_campaigns(records, f"{run}/parsed", f"{run}/quarantine")
+    landed = spark.read.parquet(f"{run}/parsed")
+    quarantined = spark.read.parquet(f"{run}/quarantine")
+    assert landed.count() == records.count()
+    all_null = topic.parse_campaigns(spark, tables_dir).where(
+        " AND ".join(f"{c} IS NULL" for c in ("restaurant_id", "adv_campaign_id", "adv_campaign_content",
+                                              "adv_campaign_owner", "adv_campaign_owner_contact",
+                                              "adv_campaign_datetime_start", "adv_campaign_datetime_end",
+                                              "datetime_created")))
+    assert quarantined.count() == all_null.count() > 0
+
+    unsubscribe_and_log(spark, tables_dir, f"{run}/subs", f"{run}/removed")
+    kept = spark.read.parquet(f"{run}/subs")
+    removed = spark.read.parquet(f"{run}/removed")
+    subs = spark.read.parquet(f"{tables_dir}/subscriptions.parquet")
+    assert kept.count() + removed.count() == subs.count()
+    assert kept.exceptAll(unsubscribe_from_feedback(spark, tables_dir)).count() == 0
+    assert removed.count() > 0
