@@ -211,3 +211,28 @@ def test_landing_and_unsubscribe_writers(spark, data_root):
     assert kept.count() + removed.count() == subs.count()
     assert kept.exceptAll(unsubscribe_from_feedback(spark, tables_dir)).count() == 0
     assert removed.count() > 0
+
+
+def test_common_followers_brute_force_with_hot_followers(spark):
+    from collections import Counter
+
+    from adpulse.operators.cooccurrence import common_followers, distinct_follows
+
+    # Made-up follows: one follower of 40 items (split into many pieces at piece
+    # size 4), repeated rows, nulls and ids differing only in case or spacing.
+    rows = [("hot", f"r{i:02d}") for i in range(40)] + [("hot", "r01"), ("hot", "r01")]
+    rows += [("c1", "r01"), ("c1", "r02"), ("c1", "R01"), ("c2", "r01"), ("c2", "r02"), ("c2", " r02")]
+    rows += [("c3", "r39"), ("c3", None), (None, "r05"), ("c4", "r07")]
+    df = spark.createDataFrame(rows, "client_id string, restaurant_id string")
+    follows = distinct_follows(df, "client_id", "restaurant_id")
+    per_client = {}
+    for c, r in rows:
+        if c is not None and r is not None:
+            per_client.setdefault(c, set()).add(r)
+    want = Counter()
+    for items in per_client.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            want[(a, b)] += 1
+    for piece_size in (1, 4, 128):
+        got = {(r.item_a, r.item_b): r.shared for r in common_followers(follows, "client_id", "restaurant_id", piece_size).collect()}
+        assert got == dict(want)
