@@ -216,7 +216,7 @@ def test_landing_and_unsubscribe_writers(spark, data_root):
 def test_common_followers_brute_force_with_hot_followers(spark):
     from collections import Counter
 
-    from adpulse.operators.cooccurrence import common_followers, distinct_follows
+    from adpulse.operators.cooccurrence import common_followers, distinct_follows, follower_tiles
 
     # Made-up follows: one follower of 40 items (split into many pieces at piece
     # size 4), repeated rows, nulls and ids differing only in case or spacing.
@@ -236,3 +236,9 @@ def test_common_followers_brute_force_with_hot_followers(spark):
     for piece_size in (1, 4, 128):
         got = {(r.item_a, r.item_b): r.shared for r in common_followers(follows, "client_id", "restaurant_id", piece_size).collect()}
         assert got == dict(want)
+    # At piece size 4 the 40 items of the hot follower are cut into 10 pieces, so
+    # no tile (join key) holds more than a small share of them.
+    tiles = follower_tiles(follows, "client_id", "restaurant_id", 4)
+    largest = tiles.groupBy("client_id", "_lo", "_hi").count().agg(F.max("count")).first()[0]
+    assert largest <= 20
+    assert tiles.where(F.col("client_id") == "hot").select("_lo", "_hi").distinct().count() == 55
