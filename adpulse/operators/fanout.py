@@ -28,6 +28,8 @@ from adpulse.schemas import NOTIFICATION_COLUMNS
 DEFAULT_BUCKET_ROWS = 200_000
 # Campaign bytes up to which a (persisted, measured) campaign frame is broadcast.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+# Most hot keys brought to the driver and broadcast (a few MB); more are joined by a shuffle.
+MAX_BROADCAST_HOT_KEYS = 100_000
 
 
 def _hot_keys(df: DataFrame, key: str, bucket_rows: int, name: str) -> DataFrame:
@@ -54,8 +56,9 @@ def skew_split_join(
 
     Hot keys are found first, in a small job of their own: a key is hot on a
     side when it has more than ``bucket_rows`` rows there, so there are at most
-    ``rows / bucket_rows`` of them and the table is small enough to bring to
-    the driver and broadcast. Without hot keys this is a plain join. Rows are
+    ``rows / bucket_rows`` of them. Up to ``MAX_BROADCAST_HOT_KEYS`` of them are
+    brought to the driver and broadcast; a larger table is joined by a shuffle.
+    Without hot keys this is a plain join. Rows are
     assigned to buckets by a hash of their identity columns, so a recomputed
     partition lands in the same buckets after an executor loss.
     ``split_left`` defaults to splitting the left side only for batch frames
@@ -70,13 +73,14 @@ def skew_split_join(
     else:
         hot = right_hot.withColumn("_lb", F.lit(None).cast("int"))
     hot = hot.select(key, "_lb", "_rb")
-    hot_rows = hot.collect()
+    hot_rows = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
     lhs = left.where(F.col(key).isNotNull())
     rhs = right.where(F.col(key).isNotNull())
     if not hot_rows:
         return lhs.join(rhs, key, "inner")
-    spark = left.sparkSession
-    hot = F.broadcast(spark.createDataFrame(hot_rows, hot.schema))
+    if len(hot_rows) <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows, hot.schema))
+    # Beyond the bound the hot-key table stays distributed and is joined by a shuffle.
 
     def buckets(df: DataFrame) -> DataFrame:
         return df.join(hot, key, "left").withColumns(

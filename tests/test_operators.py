@@ -25,6 +25,21 @@ def test_skew_split_join_equals_plain_join(spark):
     assert got == want
 
 
+def test_skew_split_join_without_broadcasting_hot_keys(spark, monkeypatch):
+    from adpulse.operators import fanout
+
+    # With the broadcast bound at zero the hot-key table is joined by a shuffle.
+    monkeypatch.setattr(fanout, "MAX_BROADCAST_HOT_KEYS", 0)
+    left = [(i, "hot" if i % 3 else f"k{i % 5}") for i in range(60)] + [(100, None)]
+    right = [(j, "hot" if j % 2 else f"k{j % 7}") for j in range(40)] + [(200, None), (201, "k1")]
+    l_df = spark.createDataFrame(left, "lid long, key string")
+    r_df = spark.createDataFrame(right, "rid long, key string")
+    got = sorted(tuple(r) for r in fanout.skew_split_join(l_df, r_df, "key", ["lid"], ["rid"], bucket_rows=3)
+                 .select("lid", "rid", "key").collect())
+    want = sorted((li, ri, lk) for (li, lk), (ri, rk) in itertools.product(left, right) if lk is not None and lk == rk)
+    assert got == want
+
+
 def test_fanout_jobs_do_not_depend_on_bucket_size(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
     parsed = notify.campaign_records(spark, tables_dir)
