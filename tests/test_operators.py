@@ -257,3 +257,33 @@ def test_common_followers_brute_force_with_hot_followers(spark):
     largest = tiles.groupBy("client_id", "_lo", "_hi").count().agg(F.max("count")).first()[0]
     assert largest <= 20
     assert tiles.where(F.col("client_id") == "hot").select("_lo", "_hi").distinct().count() == 55
+
+
+def test_common_followers_property(spark):
+    from collections import Counter
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from adpulse.operators.cooccurrence import common_followers, distinct_follows
+
+    ids = st.sampled_from(["a", "b", "B", "b ", "c", "d", None])
+    follows = st.lists(st.tuples(st.sampled_from(["x", "y", "z", None]), ids), min_size=0, max_size=25)
+
+    @settings(max_examples=8, deadline=None)
+    @given(follows, st.integers(min_value=1, max_value=3))
+    def check(rows, piece_size):
+        df = spark.createDataFrame(rows, "client_id string, restaurant_id string")
+        got = {
+            (r.item_a, r.item_b): r.shared
+            for r in common_followers(distinct_follows(df, "client_id", "restaurant_id"), "client_id", "restaurant_id",
+                                      piece_size).collect()
+        }
+        sets = {}
+        for c, r in rows:
+            if c is not None and r is not None:
+                sets.setdefault(c, set()).add(r)
+        want = Counter(p for items in sets.values() for p in itertools.combinations(sorted(items), 2))
+        assert got == dict(want)
+
+    check()
