@@ -65,6 +65,21 @@ def feedback_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("click_rate", (F.col("clicked") / F.col("notifications")).cast("double"))
 
 
+def response_by_send_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of day of sending: notifications, rows per status and engagement rate.
+
+    Tells at which hour notifications are answered, opened or clicked most,
+    for choosing when to send. Rows without a send time are left out; the
+    engagement rate is (opened + clicked) / notifications.
+    """
+    sent = _with_status(_log(spark, tables_dir)).where(F.col("trigger_datetime_created").isNotNull())
+    hour = (F.pmod(F.col("trigger_datetime_created"), F.lit(86400)) / F.lit(3600)).cast("int")
+    g = sent.groupBy(hour.alias("send_hour")).agg(F.count(F.lit(1)).alias("notifications"), *_status_counts())
+    return g.withColumn(
+        "engagement_rate", ((F.col("opened") + F.col("clicked")) / F.col("notifications")).cast("double")
+    )
+
+
 def pending_feedback(
     spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF, min_age_seconds: int = WEEK_SECONDS
 ) -> DataFrame:
@@ -214,6 +229,11 @@ FEEDBACK_BY_RESTAURANT_SQL = (
     "count(*) FILTER (WHERE status = 'unsubscribed') AS unsubscribed, "
     "count(*) FILTER (WHERE status = 'clicked') / count(*) AS click_rate FROM st GROUP BY ALL"
 )
+RESPONSE_BY_SEND_HOUR_SQL = (
+    f"WITH {_ST} SELECT (((trigger_datetime_created % 86400) + 86400) % 86400 // 3600)::INTEGER AS send_hour, count(*) AS notifications, "
+    f"{_COUNTS}, (count(*) FILTER (WHERE status IN ('opened', 'clicked')))::DOUBLE / count(*) AS engagement_rate "
+    "FROM st WHERE trigger_datetime_created IS NOT NULL GROUP BY 1"
+)
 PENDING_FEEDBACK_SQL = (
     f"SELECT id, client_id, restaurant_id, adv_campaign_id, {DEFAULT_AS_OF} - trigger_datetime_created AS age_seconds "
     f"FROM feedback_log WHERE {_BLANK.format(x='feedback')} AND {DEFAULT_AS_OF} - trigger_datetime_created >= {WEEK_SECONDS}"
