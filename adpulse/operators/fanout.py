@@ -108,12 +108,15 @@ def match_subscribers(
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     campaign_identity: Sequence[str] = ("topic", "partition", "offset"),
     split_campaigns: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (campaign record, subscription row) with equal restaurant_id.
 
     Ids compare exactly, case and white space included; null ids match nothing.
     Repeated records and repeated subscriptions multiply, as an inner join does.
-    The subscription ``id`` is kept as ``subscription_id``.
+    The subscription ``id`` is kept as ``subscription_id``, and the subscription
+    columns named in ``carry`` ride along (features attached to subscriptions
+    before the fan-out reach its rows without another shuffle).
 
     Subscription rows of popular restaurants are always split into buckets.
     Counting campaign records per restaurant would mean parsing the topic a
@@ -124,7 +127,7 @@ def match_subscribers(
     split it explicitly.
     """
     subs = subscriptions.select(
-        F.col("id").alias("subscription_id"), "client_id", "restaurant_id"
+        F.col("id").alias("subscription_id"), "client_id", "restaurant_id", *carry
     )
     return skew_split_join(
         campaigns,

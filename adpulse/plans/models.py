@@ -26,7 +26,7 @@ from adpulse.operators.learning import (
     positive_probability,
     smoothed_rate,
 )
-from adpulse.plans.notify import DEFAULT_AS_OF, notify_subscribers_batch
+from adpulse.plans.notify import DEFAULT_AS_OF, campaign_records, notify_batch
 from adpulse.sources.tables import read_table
 
 DAY_SECONDS = 86400
@@ -83,35 +83,45 @@ class EngagementModel:
     held_out_auc: float | None
 
 
-def _engagement_history(labelled: DataFrame, key: str, prefix: str) -> DataFrame:
-    return labelled.groupBy(key).agg(
-        F.sum("label").alias(f"{prefix}_hits"), F.count(F.lit(1)).alias(f"{prefix}_trials")
-    )
+HISTORY_FEATURES = ("client_rate", "restaurant_rate", "client_deliveries", "client_subscriptions")
+
 
+def _labelled(feedback_log: DataFrame) -> DataFrame:
+    return feedback_log.withColumn("label", engagement_label(F.col("feedback"))).where(F.col("label").isNotNull())
 
-def _delivery_counts(feedback_log: DataFrame) -> DataFrame:
-    return feedback_log.groupBy("client_id").agg(F.count(F.lit(1)).alias("_deliveries"))
+
+def _history(feedback_log: DataFrame, subscriptions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per client (hits, trials, deliveries, subscriptions) and per restaurant (hits, trials)."""
+    labelled = _labelled(feedback_log)
+    clients = (
+        labelled.groupBy("client_id")
+        .agg(F.sum("label").alias("_c_hits"), F.count(F.lit(1)).alias("_c_trials"))
+        .join(feedback_log.groupBy("client_id").agg(F.count(F.lit(1)).alias("_deliveries")), "client_id", "full")
+        .join(subscription_counts(subscriptions), "client_id", "full")
+    )
+    restaurants = labelled.groupBy("restaurant_id").agg(
+        F.sum("label").alias("_r_hits"), F.count(F.lit(1)).alias("_r_trials")
+    )
+    return clients, restaurants
 
 
-def engagement_features(
+def with_history_features(
     rows: DataFrame, feedback_log: DataFrame, subscriptions: DataFrame, prior: float, leave_one_out: bool
 ) -> DataFrame:
-    """Notification features plus the client's and restaurant's smoothed engagement rates.
+    """Rows (with client_id and restaurant_id) plus smoothed engagement rates and load of the pair's sides.
 
     With ``leave_one_out`` each labelled row's own label is taken out of the
     rates it is described by, so training rows do not see their answer.
     """
-    labelled = feedback_log.withColumn("label", engagement_label(F.col("feedback"))).where(F.col("label").isNotNull())
+    clients, restaurants = _history(feedback_log, subscriptions)
     own = F.coalesce(F.col("label"), F.lit(0.0)) if leave_one_out else F.lit(0.0)
     own_trial = F.col("label").isNotNull().cast("double") if leave_one_out else F.lit(0.0)
     p = F.lit(prior)
+    counts = ["_c_hits", "_c_trials", "_r_hits", "_r_trials", "_deliveries", "_subscriptions"]
     out = (
-        notification_features(rows)
-        .join(_engagement_history(labelled, "client_id", "_c"), "client_id", "left")
-        .join(_engagement_history(labelled, "restaurant_id", "_r"), "restaurant_id", "left")
-        .join(_delivery_counts(feedback_log), "client_id", "left")
-        .join(subscription_counts(subscriptions), "client_id", "left")
-        .na.fill(0, ["_c_hits", "_c_trials", "_r_hits", "_r_trials", "_deliveries", "_subscriptions"])
+        rows.join(clients, "client_id", "left")
+        .join(restaurants, "restaurant_id", "left")
+        .na.fill(0, counts)
     )
     return out.withColumns(
         {
@@ -120,17 +130,19 @@ def engagement_features(
             "client_deliveries": _log1p(F.col("_deliveries")),
             "client_subscriptions": _log1p(F.col("_subscriptions")),
         }
-    ).drop("_c_hits", "_c_trials", "_r_hits", "_r_trials", "_deliveries", "_subscriptions")
+    ).drop(*counts)
 
 
 def fit_engagement_model(
     feedback_log: DataFrame, subscriptions: DataFrame, evaluate: bool = True
 ) -> EngagementModel:
     """Fit on the labelled feedback rows; with ``evaluate`` a fifth of them is held out for the AUC."""
-    labelled = feedback_log.withColumn("label", engagement_label(F.col("feedback"))).where(F.col("label").isNotNull())
+    labelled = _labelled(feedback_log)
     prior = labelled.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
-    rows = engagement_features(labelled, feedback_log, subscriptions, prior, leave_one_out=True)
+    rows = notification_features(
+        with_history_features(labelled, feedback_log, subscriptions, prior, leave_one_out=True)
+    )
     if evaluate:
         test_rows = held_out(F.col("id"))
         train, test = rows.where(~test_rows), rows.where(test_rows)
@@ -146,15 +158,17 @@ def engagement_model(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_
 
     The model learns from the delivered notifications whose feedback says
     opened, clicked, ignored or unsubscribed; the notifications the campaign
-    topic produces at ``as_of`` are then scored.
+    topic produces at ``as_of`` are then scored. The client and restaurant
+    features are attached to the subscription rows before the fan-out, so the
+    fan-out output, the largest frame here, is scored where it is produced
+    and never shuffled again.
     """
     log = read_table(spark, tables_dir, "feedback_log")
     subs = read_table(spark, tables_dir, "subscriptions")
     fitted = fit_engagement_model(log, subs, evaluate=False)
-    new_rows = notify_subscribers_batch(spark, tables_dir, as_of)
-    scored = positive_probability(
-        fitted.model, engagement_features(new_rows, log, subs, fitted.prior, leave_one_out=False), "engage_probability"
-    )
+    described = with_history_features(subs, log, subs, fitted.prior, leave_one_out=False)
+    new_rows, _ = notify_batch(campaign_records(spark, tables_dir), described, as_of, carry=HISTORY_FEATURES)
+    scored = positive_probability(fitted.model, notification_features(new_rows), "engage_probability")
     return scored.select(
         "restaurant_id", "adv_campaign_id", "client_id", "trigger_datetime_created", "engage_probability"
     )

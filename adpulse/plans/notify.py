@@ -37,6 +37,7 @@ def fan_out(
     active_only: bool = True,
     keep: tuple[str, ...] = (),
     bucket_rows: int = fanout.DEFAULT_BUCKET_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parsed campaigns to notification rows (before validation).
 
@@ -48,8 +49,8 @@ def fan_out(
     if active_only:
         campaigns = campaigns.where(is_active(at))
     campaigns = campaigns.withColumn("trigger_datetime_created", at)
-    joined = fanout.match_subscribers(campaigns, subscriptions, bucket_rows=bucket_rows)
-    return fanout.project_notifications(joined, keep)
+    joined = fanout.match_subscribers(campaigns, subscriptions, bucket_rows=bucket_rows, carry=carry)
+    return fanout.project_notifications(joined, keep + carry)
 
 
 def notify_batch(
@@ -58,9 +59,13 @@ def notify_batch(
     clock: int | Column | None,
     keep: tuple[str, ...] = (),
     bucket_rows: int = fanout.DEFAULT_BUCKET_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """(valid, rejected) notifications of the campaigns live at the clock."""
-    rows = fan_out(campaigns, subscriptions, clock, True, keep, bucket_rows)
+    """(valid, rejected) notifications of the campaigns live at the clock.
+
+    Subscription columns named in ``carry`` are passed through the fan-out.
+    """
+    rows = fan_out(campaigns, subscriptions, clock, True, keep, bucket_rows, carry)
     return check_required(rows, NOTIFICATION_COLUMNS)
 
 
