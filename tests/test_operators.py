@@ -287,3 +287,61 @@ def test_common_followers_property(spark):
         assert got == dict(want)
 
     check()
+
+
+def _recommend_brute_force(rows, k):
+    """Top-k suggestions by listing every client's peers directly."""
+    follows = {}
+    for c, r in rows:
+        if c is not None and r is not None:
+            follows.setdefault(c, set()).add(r)
+    want = {}
+    for c, own in follows.items():
+        peers = [d for d, items in follows.items() if d != c and items & own]
+        scores = {}
+        for d in peers:
+            for r in follows[d] - own:
+                scores[r] = scores.get(r, 0) + 1
+        top = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        for rank, (r, s) in enumerate(top, 1):
+            want[(c, rank)] = (r, s)
+    return want
+
+
+def _recommend(spark, rows, k, hot_audience, piece_size=128):
+    from adpulse.operators.cooccurrence import distinct_follows
+    from adpulse.operators.recommend import recommend_items
+
+    df = spark.createDataFrame(rows, "client_id string, restaurant_id string")
+    follows = distinct_follows(df, "client_id", "restaurant_id")
+    out = recommend_items(follows, "client_id", "restaurant_id", k, hot_audience, piece_size)
+    return {(r.client_id, r.rank): (r.restaurant_id, r.score) for r in out.collect()}
+
+
+def test_recommend_with_a_restaurant_followed_by_most_clients(spark):
+    # Made-up follows: "big" is followed by 30 of 33 clients, "mid" by 8; the
+    # others are small, with repeated rows, nulls and near-duplicate ids.
+    rows = [(f"c{i:02d}", "big") for i in range(30)] + [(f"c{i:02d}", "mid") for i in range(0, 16, 2)]
+    rows += [(f"c{i:02d}", f"s{i % 5}") for i in range(0, 33, 3)] + [("c31", "s1"), ("c32", "s2")]
+    rows += [("c01", "big"), ("c01", "big"), ("c03", None), (None, "s1"), ("c04", "S1"), ("c05", "s1 ")]
+    want = _recommend_brute_force(rows, 3)
+    assert want
+    for hot_audience in (1, 5, 10, 100):
+        for piece_size in (2, 128):
+            assert _recommend(spark, rows, 3, hot_audience, piece_size) == want
+
+
+def test_recommend_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    clients = st.sampled_from(["u", "v", "w", "x", "y", "z", None])
+    items = st.sampled_from(["a", "b", "B", "b ", "c", "d", "e", None])
+    follows = st.lists(st.tuples(clients, items), min_size=0, max_size=30)
+
+    @settings(max_examples=10, deadline=None)
+    @given(follows, st.integers(min_value=1, max_value=4), st.integers(min_value=1, max_value=3))
+    def check(rows, hot_audience, k):
+        assert _recommend(spark, rows, k, hot_audience, 2) == _recommend_brute_force(rows, k)
+
+    check()
