@@ -1,7 +1,7 @@
 """Hashes of words and word sequences, computed on whole Arrow columns at once.
 
-Words are maximal runs of bytes other than ASCII white space, so they never cut
-a character. All hashes are 64 bits wide and depend only on the words, not on the
+Words are maximal runs of bytes between ASCII separators, white space unless said
+otherwise, so they never cut a character. All hashes are 64 bits wide and depend only on the words, not on the
 task, batch or column they come from.
 """
 
@@ -47,6 +47,8 @@ def _byte_values(lower: bool) -> np.ndarray:
 
 
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: ASCII white space, punctuation and control characters: words are then runs of letters and digits.
+IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 
 
 @dataclass
@@ -91,11 +93,11 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         first = last
 
 
-def hash_words(texts: pa.Array, lower: bool) -> Words:
-    """Every word of every text; ``lower`` folds A-Z."""
+def hash_words(texts: pa.Array, lower: bool, between: np.ndarray = IS_SPACE) -> Words:
+    """Every word of every text; ``lower`` folds A-Z, ``between`` says which bytes separate words."""
     data, at = text_buffer(texts)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~between[data]
     begins = inside[1:] & ~inside[:-1]
     cut = at[1:-1]
     cut = cut[inside[cut] & inside[cut + 1]]  # a text begins inside a run of word bytes
@@ -117,3 +119,23 @@ def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _power(BASE, len(hashes)), out=total[1:])
     return mix((total[length:] - total[:n]) * _power(INVERSE, n) + np.uint64(length))
+
+
+def all_hashes(texts: pa.Array, lower: bool, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a whole column, one text after the other, and where each text's begin."""
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in slices(texts):
+        words = hash_words(texts.slice(first, last - first), lower, between)
+        starts.append(words.starts[1:] + starts[-1][-1])
+        hashes.append(words.hashes)
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def columns(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: the mostly equal high bytes then stand together and compress away."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
+
+
+def from_columns(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
