@@ -3,12 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from adpulse.llm.piece_encoding import SPACE, PieceCoder, decode_ids, encode_texts, read_pieces
 
-TEXTS = [None, "", " ", "\n", "Hello world", "a  b\n c\t", " x", "ﬁ é é 日本 😀", "ab\xa0c\r\nd", "x\0y", "z" * 3000, "The quick brown fox, 1234!"]
+TEXTS = [None, "", " ", "\n", "Hello world", "a  b\n c\t", " x", "ﬁ é é 日本 😀", "ab\xa0c\r\nd", "x\0y", "z" * 3000, "\n\n a \n", "▁".replace("▁", " ▲ "), "The quick brown fox, 1234!"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +24,7 @@ def test_best_splits_equal_the_library(model_file):
     coder, rng = PieceCoder(read_pieces(model_file)), random.Random(1)
     for _ in range(500):
         text = " ".join("".join(rng.choices("abcdeinorst.éñüß", k=rng.randrange(1, 15))) for _ in range(20))
-        assert coder.encode(text).tolist() == library.encode(text)
+        assert np.frombuffer(coder.encode(text), "i4").tolist() == library.encode(text)
 
 
 def test_best_split_of_any_pieces():
