@@ -72,8 +72,12 @@ def _ask(hashes: np.ndarray, is_reference: np.ndarray, text: np.ndarray, place:
     return pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([(n, pa.binary() if i else pa.int64()) for i, n in enumerate(names)]))
 
 
-def _answer(kind: type):
-    """References of a bucket whose hash stands in at least two places, by text."""
+#: Repeated places, packed by ranges of texts. There are fewer ranges than buckets, as each bucket answers to each range.
+ANSWER = "texts_range long, texts binary, places binary"
+
+
+def _answer(kind: type, log_ranges: int):
+    """References of a bucket whose hash stands in at least two places, a row for each range of texts."""
 
     def settle(group: pa.Table) -> pa.Table:
         read = lambda name, f, k: np.concatenate([np.zeros(0, k), *(f(x, k) for x in group[name].to_pylist() if x)])
@@ -84,22 +88,32 @@ def _answer(kind: type):
         places = np.concatenate([read("places", from_columns, np.int32)[met], read("found_places", from_columns, np.int32)])
         order = np.argsort(texts, kind="stable")
         texts, places = texts[order], places[order]
-        first = np.flatnonzero(np.concatenate(([True], texts[1:] != texts[:-1]))) if len(texts) else np.zeros(0, np.int64)
-        return pa.table({
-            "text_key": pa.array(texts[first], pa.int64()),
-            "places": pa.ListArray.from_arrays(pa.array(np.append(first, len(texts)), pa.int32()), pa.array(places, pa.int32()))})
+        ranges, first = np.unique(texts >> (64 - log_ranges), return_index=True)
+        ends = [*first[1:].tolist(), len(texts)]
+        return pa.table([
+            pa.array(ranges, pa.int64()), pa.array([columns(texts[a:b]) for a, b in zip(first, ends)], pa.binary()),
+            pa.array([columns(places[a:b]) for a, b in zip(first, ends)], pa.binary())], ["texts_range", "texts", "places"])
 
     return settle
 
 
+def _by_text(group: pa.Table) -> pa.Table:
+    """All repeated places of each text of a range."""
+    texts, places = (np.concatenate([from_columns(x, kind) for x in group[name].to_pylist()]) for name, kind in (("texts", np.int64), ("places", np.int32)))
+    order = np.argsort(texts, kind="stable")
+    keys, first = np.unique(texts[order], return_index=True)
+    return pa.table([pa.array(keys), pa.ListArray.from_arrays(pa.array(np.append(first, len(texts)), pa.int32()), pa.array(places[order]))], ["text_key", "places"])
+
+
 def _buckets(docs: DataFrame) -> int:
     """Logarithm of the number of buckets: several for each shuffle partition, which the cluster sizes for its input."""
     return (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
 
-def _meet(asks: DataFrame, kind: type) -> DataFrame:
-    settled = asks.groupBy("bucket").applyInArrow(_answer(kind), "text_key long, places array<int>")
-    return settled.groupBy("text_key").agg(F.flatten(F.collect_list("places")).alias("places"))
+def _meet(asks: DataFrame, kind: type, log_buckets: int) -> DataFrame:
+    """The repeated places of each text: ``text_key, places``."""
+    settled = asks.groupBy("bucket").applyInArrow(_answer(kind, max(1, log_buckets - 3)), ANSWER)
+    return settled.groupBy("texts_range").applyInArrow(_by_text, "text_key long, places array<int>")
 
 
 def _spread(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,12 +205,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     log_buckets = _buckets(docs)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = materialise(_meet(keyed.select("text_key", "text").mapInArrow(_probe(log_buckets), ASK), np.uint32), "repeated-blocks")
+    blocks = materialise(_meet(keyed.select("text_key", "text").mapInArrow(_probe(log_buckets), ASK), np.uint32, log_buckets), "repeated-blocks")
     counted = materialise(
         keyed.join(blocks, "text_key", "left").select("text_key", "doc_id", "text", "places")
         .mapInArrow(_whole, "text_key long, doc_id long, n_words long, kept_sha256 string, text string, places array<int>"), "texts-with-blocks")
     several = counted.where("places is not null")
-    windows = _meet(several.select("text_key", "text", "places").mapInArrow(_extend(log_buckets), ASK), np.uint64)
+    windows = _meet(several.select("text_key", "text", "places").mapInArrow(_extend(log_buckets), ASK), np.uint64, log_buckets)
     cut = several.drop("places").join(windows, "text_key", "left").select("doc_id", "n_words", "text", "places").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     untouched = counted.where("places is null").select(
