@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.words import all_hashes, mix
+from adpulse.llm.words import all_hashes, mix, slices
 from adpulse.session import materialise
 
 #: The model is fitted on at most this many trusted texts of each language, each of at most ``TRUSTED_CHARS``
@@ -71,6 +71,11 @@ class KneserNey:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Mean log-probability of each text's words (nan without words), and their number."""
+        parts = [self._score(texts.slice(a, b - a)) for a, b in slices(texts)]
+        score, n = zip((np.zeros(0), np.zeros(0, np.int64)), *parts)
+        return np.concatenate(score), np.concatenate(n)
+
+    def _score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         before, word, starts = _pairs(texts)
         if not len(word):
             return np.full(len(texts), np.nan), np.diff(starts)
