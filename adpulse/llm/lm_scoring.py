@@ -31,6 +31,7 @@ BEGIN, FIRST, RARE = 0, 1, FREQUENT + 1
 #: No context has a larger share of the corpus than about one in this many.
 SPLIT = 1024
 DISCOUNTS = (0.85, 0.85)
+TEXTS_AT_ONCE = 2500
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +40,13 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, starts[1:], np.uint64(END)), starts + np.arange(len(starts))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of fewer texts, which bounds the arrays of their tokens."""
+    for batch in batches:
+        for first in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(first, TEXTS_AT_ONCE)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array(tokens(batch.column(0))[0].view(np.int64)).value_counts()
@@ -78,7 +86,7 @@ def _by_count(words: _Words):
     """Per text: its tokens, the known ones and their summed log-probability by count; rare words are left to a join."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             hashes, starts = tokens(batch.column("text"))
             numbers = words.numbers(hashes)
             frequent = numbers < RARE
@@ -100,7 +108,7 @@ def _by_context(words: _Words, buckets: int):
     """Every word with the two before it, sent to the task of its context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             hashes, starts = tokens(batch.column("text"))
             if not len(hashes):
                 continue
@@ -128,7 +136,9 @@ def _context(words: _Words, second: np.ndarray, first: np.ndarray) -> np.ndarray
     return first.astype(np.int64) * (SPLIT + 2) + second % words.of(words.split, first)
 
 
-def _learn_and_score(words: _Words):
+def _learn_and_score(words: _Words, log_ranges: int):
+    """The summed log-probabilities of each text's words in these contexts, packed by ranges of texts."""
+
     def run(group: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([from_columns(x, kind) for x in group[name].to_pylist()])
         keys, lengths = read("text_keys", np.int64), read("lengths", np.int32)
@@ -144,11 +154,24 @@ def _learn_and_score(words: _Words):
             level = Level(context[training], number[training], score[training], size, len(kinds), discount)
             score = level.score(context, number, score)
         of, texts = pd.factorize(np.repeat(keys, lengths))
-        return pa.table({"text_key": pa.array(texts), "score": pa.array(np.bincount(of, score, len(texts)))})
+        score, order = np.bincount(of, score, len(texts)), np.argsort(texts)
+        score, texts = score[order], texts[order]
+        ranges, first = np.unique(texts >> (64 - log_ranges), return_index=True)
+        ends = [*first[1:].tolist(), len(texts)]
+        return pa.table([
+            pa.array(ranges, pa.int64()), pa.array([texts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+            pa.array([score[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], ["texts_range", "texts", "scores"])
 
     return run
 
 
+def _by_text(group: pa.Table) -> pa.Table:
+    """Each text's sum over all contexts."""
+    of, texts = pd.factorize(np.frombuffer(b"".join(group["texts"].to_pylist()), np.int64))
+    score = np.bincount(of, np.frombuffer(b"".join(group["scores"].to_pylist())), len(texts))
+    return pa.table([pa.array(texts), pa.array(score)], ["text_key", "score"])
+
+
 def _frequent_words(counts: DataFrame) -> pa.Table:
     """At most ``FREQUENT`` words: those above the least count, in steps of an eighth of a doubling, that leaves no more."""
     level = F.floor(F.log2("n") * 8)
@@ -192,10 +215,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = keyed.select("text_key", "held_out", "text").mapInArrow(lambda batches: _by_context(shared.value, buckets)(batches), SEQUENCES)
-    scores = parts.groupBy("bucket").applyInArrow(lambda group: _learn_and_score(shared.value)(group), "text_key long, score double")
+    log_ranges = max(1, buckets.bit_length() - 1)
+    sums = parts.groupBy("bucket").applyInArrow(
+        lambda group: _learn_and_score(shared.value, log_ranges)(group), "texts_range long, texts binary, scores binary")
+    scores = sums.groupBy("texts_range").applyInArrow(_by_text, "text_key long, score double")
     # Rows that repeat an id and its text share a key, and with it one sum for all of them.
     copies = by_count.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
-    extra = scores.groupBy("text_key").agg(F.sum("score").alias("score")).join(copies, "text_key").join(rare, "text_key", "left")
+    extra = scores.join(copies, "text_key").join(rare, "text_key", "left")
     own = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0))
     return by_count.join(extra, "text_key").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + own("n_rare")).cast("long").alias("n_known"),
