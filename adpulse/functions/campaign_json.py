@@ -28,6 +28,9 @@ from adpulse.schemas import (
     NOTIFICATION_COLUMNS,
 )
 
+#: Spark's parser otherwise takes single quotes and bare NaN, which are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def decode_records(df: DataFrame) -> DataFrame:
     """Cast the binary key and value of topic records to UTF-8 text, byte for byte."""
@@ -67,7 +70,7 @@ def campaign_struct(value: Column) -> Column:
     Prefer :func:`parse_campaigns` for frames: it parses each value once.
     """
     text = _text(value)
-    return F.struct(*_fields(F.from_json(text, CAMPAIGN_SCHEMA), text))
+    return F.struct(*_fields(F.from_json(text, CAMPAIGN_SCHEMA, STRICT), text))
 
 
 def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -80,7 +83,7 @@ def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset",
     """
     text = _text(F.col("value"))
     parsed = df.select(
-        *keep, F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, CAMPAIGN_SCHEMA).alias("_c"))))
+        *keep, F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, CAMPAIGN_SCHEMA, STRICT).alias("_c"))))
     )
     return parsed.select(*keep, *_fields(F.col("_c"), F.col("_text")))
 

@@ -83,3 +83,9 @@ def test_encode_then_parse_is_identity(spark):
     assert "owner\":null" not in values[2] and "adv_campaign_owner\"" not in values[2]
     back = parse_campaigns(encoded, keep=()).collect()
     assert sorted(map(repr, (r.asDict() for r in back))) == sorted(map(repr, (dict(r.asDict()) for r in df.collect())))
+
+
+def test_values_that_only_resemble_json(spark):
+    nothing = dict.fromkeys(CAMPAIGN_FIELDS)
+    assert parse_one(spark, "{'restaurant_id':'r'}") == nothing
+    assert parse_one(spark, '{"restaurant_id":NaN}') == nothing
