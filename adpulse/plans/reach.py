@@ -24,8 +24,8 @@ from adpulse.schemas import CAMPAIGN_FIELDS
 from adpulse.session import ensure_checkpoint_dir
 from adpulse.sources.tables import read_table
 
-# Relative standard deviation of the distinct-client sketches (5% bound at 2.5 sigma).
-APPROX_RSD = 0.02
+# Relative standard deviation of the distinct-client sketches (5% bound at 5 sigma).
+APPROX_RSD = 0.01
 
 
 def delivering_records(parsed: DataFrame) -> DataFrame:
