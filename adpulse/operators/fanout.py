@@ -177,7 +177,7 @@ def match_subscribers_measured(
         if subs.rdd.getNumPartitions() < parallelism:
             subs = subs.repartition(parallelism)
         return subs.join(F.broadcast(campaigns.where(F.col("restaurant_id").isNotNull())), "restaurant_id")
-    return match_subscribers(campaigns, subscriptions, bucket_rows, campaign_identity)
+    return match_subscribers(campaigns, subscriptions, bucket_rows, campaign_identity, split_campaigns=True)
 
 
 def project_notifications(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

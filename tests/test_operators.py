@@ -58,17 +58,36 @@ def test_offset_gaps_across_blocks(spark):
     assert got == [("t", 0, 3, 4, 2), ("t", 0, 9, 14, 6), ("t", 0, 18, 29, 12)]
 
 
-def test_overlapping_pairs_brute_force(spark):
+@pytest.mark.parametrize("piece_starts,piece_visits", [(1, 2), (3, 4), (512, 20_000)])
+def test_overlapping_pairs_brute_force(spark, piece_starts, piece_visits):
+    least, greatest = -(2**63), 2**63 - 1
     items = [("r", "a", 0, 10), ("r", "b", 10, 20), ("r", "c", 21, 400000), ("r", "d", 5, 6),
-             ("r", "e", 300000, 300000), ("s", "a", 0, 100), ("s", "b", 101, 200)]
+             ("r", "e", 300000, 300000), ("s", "a", 0, 100), ("s", "b", 101, 200), ("t", "lonely", 1, 2)]
+    # Seconds, milliseconds and the ends of the 64-bit range, many intervals of one restaurant, and equal starts.
+    items += [("m", "first", least, 1773576000), ("m", "last", 5, greatest), ("m", "millis", 1773576000000, 1773579600000), ("m", "all", least, greatest)]
+    items += [("m", f"n{k}", 1773576000 + k // 3, 1773576000 + k // 3 + k % 5) for k in range(30)]
     df = spark.createDataFrame(items, "g string, i string, s long, e long")
-    got = sorted(tuple(r) for r in intervals.overlapping_pairs(df, "g", "i", "s", "e", bucket_seconds=7).collect())
-    want = sorted(
-        (g1, a, b, min(e1, e2) - max(s1, s2))
-        for (g1, a, s1, e1), (g2, b, s2, e2) in itertools.combinations(items, 2)
-        if g1 == g2 and a < b and max(s1, s2) <= min(e1, e2)
-    )
-    assert got == want
+    pairs = intervals.overlapping_pairs(df, "g", "i", "s", "e", piece_starts, piece_visits)
+    got = sorted((tuple(r) for r in pairs.collect()), key=repr)
+    want = []
+    for (g1, a, s1, e1), (g2, b, s2, e2) in itertools.combinations(items, 2):
+        if g1 == g2 and max(s1, s2) <= min(e1, e2):
+            overlap = min(e1, e2) - max(s1, s2)
+            want.append((g1, min(a, b), max(a, b), overlap if overlap <= greatest else None))
+    assert got == sorted(want, key=repr)
+    assert intervals.overlapping_pairs(df.limit(0), "g", "i", "s", "e").count() == 0
+
+
+def test_timeline_takes_any_start_and_end(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    hour = topic.MONTH_START + 3600
+    values = [(least, greatest), (hour, hour), (greatest, greatest), (least, least), (hour + 1, hour - 1)]
+    records = [(0, i, f'{{"restaurant_id":"r","adv_campaign_id":"c{i}","adv_campaign_datetime_start":{s},"adv_campaign_datetime_end":{e}}}'.encode())
+               for i, (s, e) in enumerate(values)]
+    folder = new_run_dir(spark, "timeline-test")
+    spark.createDataFrame(records, "partition int, offset long, value binary").write.parquet(f"{folder}/campaign_topic.parquet")
+    live = [r.active for r in topic.active_campaigns_timeline(spark, folder).orderBy("hour_start").collect()]
+    assert live[:3] == [1, 2, 1] and set(live[3:]) == {1}
 
 
 def test_live_counts_of_merged_ranges(spark):
