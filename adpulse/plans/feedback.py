@@ -10,7 +10,7 @@ from adpulse.functions.feedback_text import feedback_status as status_of, is_bla
 from adpulse.operators import feedback as fb
 from adpulse.plans.notify import DEFAULT_AS_OF
 from adpulse.schemas import FEEDBACK_COLUMNS, FEEDBACK_STATUSES
-from adpulse.session import new_run_dir
+from adpulse.session import materialise, new_run_dir
 from adpulse.sources.tables import read_table
 
 # One week in seconds, the default age after which a notification counts as unanswered.
@@ -100,13 +100,23 @@ def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_feedback_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feedback table with one row per distinct delivered notification."""
-    return fb.dedupe_deliveries(_log(spark, tables_dir))
+    """Rewrite the feedback table with one row per delivered notification, keeping any feedback received.
+
+    The new table is complete in a folder of its own under the checkpoint root
+    before it is read; a failed run leaves the old one as it was.
+    """
+    return materialise(fb.dedupe_deliveries(_log(spark, tables_dir)), "feedback-without-copies")
 
 
-def merge_feedback_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feedback table with each notification's latest reply applied."""
-    return fb.merge_replies(_log(spark, tables_dir), _replies(spark, tables_dir))
+def merge_feedback_replies(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the feedback table with each notification's latest reply merged in, and return it.
+
+    Replies to ids that it lacks go, as they came, to ``quarantine_path`` (default:
+    a new folder under the checkpoint root).
+    """
+    log, replies = _log(spark, tables_dir), _replies(spark, tables_dir)
+    fb.unknown_replies(log, replies).write.parquet(quarantine_path or new_run_dir(spark, "unknown-replies"))
+    return materialise(fb.merge_replies(log, replies), "feedback-with-replies")
 
 
 def reply_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

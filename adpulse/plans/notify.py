@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.campaign_json import encode_notifications, parse_campaigns
+from adpulse.functions.campaign_json import parse_campaigns
 from adpulse.operators import fanout
-from adpulse.operators.activity import arrival_second, clock_column, is_active
+from adpulse.operators.activity import active_campaigns, arrival_second, stamp_trigger_time
 from adpulse.operators.quality import check_required
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import NOTIFICATION_COLUMNS
+from adpulse.session import materialise, new_run_dir
 from adpulse.sources.tables import read_table, read_topic_table
+from adpulse.sources.topic import TopicSource, publish_notifications, read_topic
 
 # A mid-March 2026 instant (2026-03-15 12:00 UTC), the default run clock.
 DEFAULT_AS_OF = 1773576000
@@ -45,10 +47,9 @@ def fan_out(
     None for the query's current time. With ``active_only`` only campaigns live at
     the clock are kept; the filter runs before the join so it prunes the shuffle.
     """
-    at = clock_column(clock)
     if active_only:
-        campaigns = campaigns.where(is_active(at))
-    campaigns = campaigns.withColumn("trigger_datetime_created", at)
+        campaigns = active_campaigns(campaigns, clock)
+    campaigns = stamp_trigger_time(campaigns, clock)
     joined = fanout.match_subscribers(campaigns, subscriptions, bucket_rows=bucket_rows, carry=carry)
     return fanout.project_notifications(joined, keep + carry)
 
@@ -83,29 +84,49 @@ def notify_subscribers_as_written(spark: SparkSession, tables_dir: str, as_of: i
     return fan_out(campaign_records(spark, tables_dir), subs, as_of, active_only=False)
 
 
-def notify_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notify_on_arrival(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Notifications with each record judged at its own broker arrival second.
 
     This is what a streaming run with per-batch clocks delivers when every record
-    is processed as it arrives; the arrival second is also the trigger time.
+    is processed as it arrives; the arrival second is also the trigger time. Rows
+    with a null go to ``quarantine_path`` (default: a new folder under the
+    checkpoint root) with the names of their null columns.
     """
     subs = read_table(spark, tables_dir, "subscriptions")
-    valid, _ = notify_batch(campaign_records(spark, tables_dir), subs, arrival_second(F.col("timestamp")))
+    rows = materialise(fan_out(campaign_records(spark, tables_dir), subs, arrival_second(F.col("timestamp"))), "notifications-on-arrival")
+    valid, rejected = check_required(rows, NOTIFICATION_COLUMNS)
+    rejected.write.parquet(quarantine_path or new_run_dir(spark, "rejected-on-arrival"))
     return valid.select(*NOTIFICATION_COLUMNS)
 
 
-def notification_triggers(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The JSON trigger message published for every notification at ``as_of``."""
-    return encode_notifications(notify_subscribers_batch(spark, tables_dir, as_of))
+def notification_triggers(
+    spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF, target: TopicSource | None = None
+) -> DataFrame:
+    """Publish the JSON trigger message of every notification at ``as_of``; return the topic's messages.
+
+    The default target is a new file topic under the checkpoint root.
+    """
+    target = target or TopicSource(topic="notifications", path=new_run_dir(spark, "triggers"))
+    publish_notifications(notify_subscribers_batch(spark, tables_dir, as_of), target)
+    return read_topic(spark, target).select(F.col("value").cast("string").alias("value"))
 
 
-def feedback_rows(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Notifications at ``as_of`` as feedback-table rows with stable ids and null feedback."""
+def feedback_rows(
+    spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF, table_path: str | None = None
+) -> DataFrame:
+    """Add the notifications at ``as_of`` to the feedback table, with stable ids and null feedback; return the table.
+
+    Each clock's rows have a folder of their own in the table (default: a new one
+    under the checkpoint root), so repeating a run replaces them and adds no copy.
+    """
     subs = read_table(spark, tables_dir, "subscriptions")
     valid, _ = notify_batch(
         campaign_records(spark, tables_dir), subs, as_of, keep=("topic", "partition", "offset", "subscription_id")
     )
-    return fanout.feedback_rows(valid)
+    rows = fanout.feedback_rows(valid)
+    table_path = table_path or new_run_dir(spark, "feedback-table")
+    rows.write.mode("overwrite").parquet(f"{table_path}/as_of={as_of}")
+    return spark.read.schema(rows.schema).parquet(table_path).select(*rows.columns)
 
 
 def rejected_notifications(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:

@@ -16,7 +16,7 @@ from adpulse.operators.quality import any_null, assert_required, assert_unique,
 from adpulse.plans import notify
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import CAMPAIGN_FIELDS, NOTIFICATION_COLUMNS, SUBSCRIPTION_COLUMNS
-from adpulse.session import new_run_dir
+from adpulse.session import materialise, new_run_dir
 from adpulse.sources.store import TableStore, create_table, read_store
 from adpulse.sources.tables import read_table
 
@@ -33,15 +33,17 @@ def _changes(spark, tables_dir):
 
 
 def apply_subscription_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The subscription table with the whole change feed merged in."""
-    return subops.apply_changes(_subs(spark, tables_dir), subops.distinct_changes(_changes(spark, tables_dir)))
+    """Write the subscription table with the whole change feed merged in, and return it.
+
+    The table is complete in a new folder under the checkpoint root before it is
+    read; the base is left as it is, so merging the same changes again gives the same rows.
+    """
+    return materialise(subops.apply_changes(_subs(spark, tables_dir), _changes(spark, tables_dir)), "merged-subscriptions")
 
 
 def subscriptions_as_of(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """The subscription table as it stood at ``at``: changes captured by then applied."""
-    return subops.apply_changes(
-        _subs(spark, tables_dir), subops.distinct_changes(_changes(spark, tables_dir)), F.lit(at)
-    )
+    return subops.apply_changes(_subs(spark, tables_dir), _changes(spark, tables_dir), F.lit(at))
 
 
 def subscription_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,20 +120,18 @@ def unsubscribe_requests(feedback_log: DataFrame, replies: DataFrame) -> DataFra
 
 
 def unsubscribe_from_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The subscription table without rows of clients whose latest reply to the
-    restaurant asks to unsubscribe."""
-    requests = unsubscribe_requests(
-        read_table(spark, tables_dir, "feedback_log"), read_table(spark, tables_dir, "feedback_replies")
-    )
-    return _subs(spark, tables_dir).join(requests, ["client_id", "restaurant_id"], "left_anti").select(
-        *SUBSCRIPTION_COLUMNS
-    )
+    """Write the subscription table without rows of clients whose latest reply to the
+    restaurant asks to unsubscribe, and the removed rows beside it; return the table."""
+    run = new_run_dir(spark, "unsubscribed")
+    unsubscribe_and_log(spark, tables_dir, f"{run}/subscriptions", f"{run}/removed")
+    return spark.read.parquet(f"{run}/subscriptions")
 
 
 def unsubscribe_and_log(spark: SparkSession, tables_dir: str, table_path: str, removed_path: str) -> None:
     """Write the remaining subscriptions to ``table_path`` and the removed rows to ``removed_path``."""
-    requests = unsubscribe_requests(
-        read_table(spark, tables_dir, "feedback_log"), read_table(spark, tables_dir, "feedback_replies")
+    requests = materialise(
+        unsubscribe_requests(read_table(spark, tables_dir, "feedback_log"), read_table(spark, tables_dir, "feedback_replies")),
+        "unsubscribe-requests",
     )
     subs = _subs(spark, tables_dir)
     subs.join(requests, ["client_id", "restaurant_id"], "left_anti").select(*SUBSCRIPTION_COLUMNS).write.mode(

@@ -11,6 +11,8 @@ from adpulse.operators.quality import any_null
 from adpulse.schemas import CAMPAIGN_FIELDS
 
 HOUR_MICROS = 3_600_000_000
+#: Seconds by which a producer's clock may be ahead of the broker's.
+CLOCK_ERROR = 3600
 
 
 def hour_start(ts: Column) -> Column:
@@ -74,13 +76,25 @@ def run_hourly_arrivals(
     return writer.start()
 
 
+def creation_problem() -> Column:
+    """Why a record's ``datetime_created`` cannot be true, judged by its arrival ``timestamp``; null if it can."""
+    created, arrived = F.col("datetime_created"), F.unix_seconds("timestamp")
+    return (
+        F.when(arrived.isNull(), F.lit("no arrival time"))
+        .when(created < 0, F.lit("created before 1970"))
+        .when(created > arrived + CLOCK_ERROR, F.lit("created after arrival"))
+    )
+
+
 def created_hour_counts(records_stream: DataFrame, watermark: str = "1 hour") -> DataFrame:
     """Campaigns per hour of creation, each hour closed once the watermark passes it.
 
     Records whose creation time lies further behind the latest seen than the
-    watermark allows are dropped as late, as event-time aggregation does.
+    watermark allows are dropped as late, as event-time aggregation does. Those
+    with a :func:`creation_problem` are left out: one time in milliseconds would
+    otherwise move the watermark beyond every later record.
     """
-    p = parse_campaigns(records_stream, keep=()).where(F.col("datetime_created").isNotNull())
+    p = parse_campaigns(records_stream, keep=("timestamp",)).where(F.col("datetime_created").isNotNull() & creation_problem().isNull())
     created = p.select(F.timestamp_seconds(F.col("datetime_created")).alias("created_at"))
     return (
         created.withWatermark("created_at", watermark)
@@ -90,6 +104,20 @@ def created_hour_counts(records_stream: DataFrame, watermark: str = "1 hour") ->
     )
 
 
+def run_creation_quarantine(records_stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Append the records that :func:`created_hour_counts` leaves out to a Parquet folder, each with the ``reason``."""
+    p = parse_campaigns(records_stream, keep=("topic", "partition", "offset", "timestamp")).withColumn("reason", creation_problem())
+    writer = (
+        p.where(F.col("datetime_created").isNotNull() & F.col("reason").isNotNull())
+        .writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_created_hour_counts(
     records_stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, watermark: str = "1 hour"
 ) -> StreamingQuery:
