@@ -7,7 +7,8 @@ Parsing rules for a campaign value (UTF-8 JSON):
   arrays give null;
 * instant fields take JSON integers only; a quoted number, a fraction or an
   out-of-range integer gives null;
-* a null, empty, truncated or non-object value gives eight nulls.
+* a null, empty, truncated or non-object value gives eight nulls, and so does an
+  object with anything but white space after it.
 
 Everything is a built-in Spark expression, so parsing stays inside whole-stage
 code generation and runs the same on batch and streaming frames.
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.schemas import (
     CAMPAIGN_FIELDS,
@@ -43,6 +45,19 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _objects(text: Column) -> Column:
+    """The message and an empty object, parsed as one JSON array.
+
+    Spark's parser ignores what follows a complete value. Inside an array it
+    cannot: text after the object makes the array malformed or its length other than two.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(CAMPAIGN_SCHEMA), STRICT)
+
+
+def _only_object(objects: Column) -> Column:
+    return F.when(F.size(objects) == 2, objects.getItem(0))
+
+
 def _string_field(parsed: Column, text: Column, name: str) -> Column:
     """A text field of the parsed struct, with non-string JSON tokens nulled.
 
@@ -70,7 +85,7 @@ def campaign_struct(value: Column) -> Column:
     Prefer :func:`parse_campaigns` for frames: it parses each value once.
     """
     text = _text(value)
-    return F.struct(*_fields(F.from_json(text, CAMPAIGN_SCHEMA, STRICT), text))
+    return F.struct(*_fields(_only_object(_objects(text)), text))
 
 
 def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -83,9 +98,9 @@ def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset",
     """
     text = _text(F.col("value"))
     parsed = df.select(
-        *keep, F.inline(F.array(F.struct(text.alias("_text"), F.from_json(text, CAMPAIGN_SCHEMA, STRICT).alias("_c"))))
+        *keep, F.inline(F.array(F.struct(text.alias("_text"), _objects(text).alias("_c"))))
     )
-    return parsed.select(*keep, *_fields(F.col("_c"), F.col("_text")))
+    return parsed.select(*keep, *_fields(_only_object(F.col("_c")), F.col("_text")))
 
 
 def encode_json(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.campaign_json import campaign_struct, encode_campaigns, parse_campaigns
@@ -89,3 +90,11 @@ def test_values_that_only_resemble_json(spark):
     nothing = dict.fromkeys(CAMPAIGN_FIELDS)
     assert parse_one(spark, "{'restaurant_id':'r'}") == nothing
     assert parse_one(spark, '{"restaurant_id":NaN}') == nothing
+
+
+@pytest.mark.parametrize("after,accepted", [("", True), (" \n", True), (" x", False), ("}", False), ("] x", False), ('{"restaurant_id":"q"}', False), (',{"restaurant_id":"q"}', False)])
+def test_text_after_the_object_rejects_the_record(spark, after, accepted):
+    df = spark.createDataFrame([('{"restaurant_id":"r"}' + after,)], "value string")
+    want = "r" if accepted else None
+    assert parse_campaigns(df, keep=()).first().restaurant_id == want
+    assert df.select(campaign_struct(F.col("value")).alias("c")).first().c.restaurant_id == want
