@@ -2,7 +2,8 @@
 
 An interpolated modified Kneser-Ney model of word pairs is counted on texts
 labelled as good. Texts that it predicts worse than nearly all trusted texts of
-their language are rejected.
+their language are rejected. The model knows no word of a language without trusted
+texts, so nothing is rejected there.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ QUANTILE = 0.005
 MARGIN = 0.15
 #: A text's mean counts as if it had this many more words of ordinary probability: a few rare words condemn no short text.
 ORDINARY_WORDS = 20
-#: Languages with fewer trusted texts than this use the threshold of all languages together.
+#: Languages with fewer trusted texts to set a threshold by than this use that of all languages together,
+#: or the lowest of their own texts if that is lower.
 FEWEST_TEXTS = 30
 
 BEGIN = 0x5EED
@@ -129,7 +131,7 @@ def fit_kneser_ney(texts: DataFrame) -> KneserNey:
 
 @dataclass
 class QualityModel:
-    """A fitted model, the mean log-probability of an ordinary word, and the least that each language's texts need."""
+    """A fitted model, the mean log-probability of an ordinary word, and the least that texts of each language it can judge need."""
 
     language_model: KneserNey
     ordinary: float
@@ -139,14 +141,14 @@ class QualityModel:
         """(steadied mean log-probability, number of words, threshold, kept) of each row; texts without words are rejected."""
         score, n = self.language_model.score(batch.column("text"))
         score = (score * n + self.ordinary * ORDINARY_WORDS) / (n + ORDINARY_WORDS)
-        least = np.array([self.least.get(lang, self.least[None]) for lang in batch.column("lang").to_pylist()], float)
+        least = np.array([self.least.get(lang, float("-inf")) for lang in batch.column("lang").to_pylist()], float)
         return score, n, least, score >= least
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the rows of ``docs`` (``doc_id, text, lang``) that ``labels`` (``doc_id, quality``) calls good.
 
-    Without any such text everything that has words is kept.
+    Everything that has words is kept in languages without such texts to set a threshold by.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     chance = F.xxhash64("doc_id", F.lit("trusted"))
@@ -168,10 +170,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
         trusted.where(F.col("place") % HELD_OUT == 0).select("lang", "text").mapInArrow(run, "lang string, score double, n long").where("n > 0"), "trusted-scores")
     ordinary = scored.agg(F.sum(F.col("score") * F.col("n")) / F.sum("n")).first()[0] or 0.0
     steadied = (F.col("score") * F.col("n") + F.lit(ordinary * ORDINARY_WORDS)) / (F.col("n") + ORDINARY_WORDS)
-    rows = scored.withColumn("score", steadied).cube("lang").agg(F.percentile("score", F.lit(QUANTILE)).alias("least"), F.count(F.lit(1)).alias("n"), F.grouping("lang").alias("every")).collect()
-    least = {r.lang: r.least - MARGIN for r in rows if r.lang is not None and r.n >= FEWEST_TEXTS}
-    every = [r.least - MARGIN for r in rows if r.every and r.n]
-    return QualityModel(model, ordinary, least | {None: every[0] if every else float("-inf")})
+    rows = scored.withColumn("score", steadied).cube("lang").agg(
+        F.percentile("score", F.lit(QUANTILE)).alias("least"), F.min("score").alias("lowest"), F.count(F.lit(1)).alias("n"), F.grouping("lang").alias("every")).collect()
+    common = min((r.least for r in rows if r.every and r.n), default=float("-inf"))
+    least = {r.lang: (r.least if r.n >= FEWEST_TEXTS else min(r.lowest, common)) - MARGIN for r in rows if not r.every}
+    return QualityModel(model, ordinary, least)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -179,8 +182,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id, lang, n_words, perplexity, most, kept`` per row of ``docs``
     (``doc_id, text, lang``; other columns are ignored); ``most`` is the greatest
-    perplexity that its language allows. Null texts, and others without words,
-    have none and are rejected.
+    perplexity that its language allows, infinite for languages without trusted texts,
+    whose documents are all kept. Null texts, and others without words, have no
+    perplexity and are rejected.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_quality_model(docs, labels))
 

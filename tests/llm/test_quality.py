@@ -57,3 +57,12 @@ def test_no_trusted_texts(spark):
     docs, labels = spark.createDataFrame(rows[:30], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert all(r.kept for r in judge_quality(docs, labels).collect() if r.n_words)
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_documents_of_languages_without_trusted_texts_stay(spark):
+    rows, good = made_up()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i in good)) for i, _, lang, _ in rows if i >= 10 and lang == "aa"], "doc_id long, quality int")
+    got = judge_quality(docs, labels).where("n_words > 0").collect()
+    assert all(r.kept for r in got if r.lang != "aa")
+    assert np.mean([r.kept for r in got if r.lang == "aa" and r.doc_id not in good]) < 0.05
