@@ -4,7 +4,8 @@ The model looks at two words before each word. A context's occurrences, in
 training texts and in texts to score alike, meet in one task, which counts them,
 builds that part of the trie and answers from it; only sums per text leave it. No
 task ever holds the whole model. A frequent word is split into as many contexts,
-by the word before it, as its share of the corpus asks for.
+by the word before it, as its share of the corpus asks for; what follows the word
+itself is counted over all of them first.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.ngram_trie import Level
+from adpulse.llm.ngram_trie import Counted, Level
 from adpulse.llm.words import all_hashes, columns, from_columns, mix
 from adpulse.session import materialise
 
@@ -69,6 +70,7 @@ class _Words:
         self.alone = np.concatenate(([rest], self.counts + 0.5, [rest]))  # by number; the last for all rare words
         self.alone = np.log10(self.alone) - self.scale
         self.split = np.concatenate(([1], 1 + SPLIT * self.counts // max(1, total), [1])).astype(np.int64)
+        self.divided = np.where(self.split > 1, np.concatenate(([0], self.counts, [0])), 0)  # counts of the words with several contexts
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         of, distinct = pd.factorize(hashes)
@@ -104,20 +106,27 @@ def _by_count(words: _Words):
 SEQUENCES = "bucket long, text_keys binary, held_out binary, lengths binary, second binary, first binary, word binary"
 
 
+def _sequences(words: _Words, texts: pa.Array, buckets: int) -> tuple[np.ndarray, ...]:
+    """Where each text's words begin; each word's hash, the numbers of the two before it and its own, and the task of its context."""
+    hashes, starts = tokens(texts)
+    word = words.numbers(hashes)
+    first, second = np.roll(word, 1), np.roll(word, 2)
+    if len(word):
+        first[starts[:-1]] = second[starts[:-1]] = BEGIN
+        second[np.minimum(starts[:-1] + 1, len(word) - 1)] = BEGIN
+    bucket = (mix(_context(words, second, first).astype(np.uint64)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65_536 else np.uint64)
+    return starts, hashes, second, first, word, bucket
+
+
 def _by_context(words: _Words, buckets: int):
     """Every word with the two before it, sent to the task of its context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            hashes, starts = tokens(batch.column("text"))
-            if not len(hashes):
+            starts, _, second, first, word, bucket = _sequences(words, batch.column("text"), buckets)
+            if not len(word):
                 continue
-            word = words.numbers(hashes)
-            first, second = np.roll(word, 1), np.roll(word, 2)
-            first[starts[:-1]] = second[starts[:-1]] = BEGIN
-            second[np.minimum(starts[:-1] + 1, len(word) - 1)] = BEGIN
             text = np.repeat(np.arange(len(batch)), np.diff(starts))
-            bucket = (mix(_context(words, second, first).astype(np.uint64)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65_536 else np.uint64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             keys, held = batch.column("text_key").to_numpy(), batch.column("held_out").to_numpy(zero_copy_only=False)
@@ -132,26 +141,72 @@ def _by_context(words: _Words, buckets: int):
     return run
 
 
+def _ask(words: _Words, buckets: int):
+    """What each context's task has to know of the whole corpus: the pairs it holds of a word with several contexts and the next word.
+
+    Pairs are sent by hash, with the task that asks and how often its training texts have them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            starts, hashes, second, first, word, bucket = _sequences(words, batch.column("text"), buckets)
+            training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(starts))
+            asked = words.of(words.split, first) > 1
+            code = first[asked].astype(np.uint64) << np.uint64(32) | word[asked]
+            found = pd.DataFrame({"task": bucket[asked].astype(np.int64), "code": code, "n": training[asked].astype(np.int64)})
+            found = found.groupby(["task", "code"], sort=False)["n"].sum().reset_index()
+            task, code, n = (found[c].to_numpy() for c in ("task", "code", "n"))
+            part = (mix(code) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            parts, at = np.unique(part[order], return_index=True)
+            cut = lambda x: pa.array([y.tobytes() for y in np.split(x[order], at[1:])][: len(parts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(parts), cut(task), cut(code), cut(n)], ["part", "tasks", "codes", "counts"])
+
+    return run
+
+
+def _numbers(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[name].to_pylist())])
+
+
+def _answer(group: pa.Table) -> pa.Table:
+    """The summed counts for each task that asked, and how many different words follow each word (in ``kinds``, by its number below zero)."""
+    of, codes = pd.factorize(_numbers(group, "codes", np.uint64))
+    total = np.bincount(of, _numbers(group, "counts", np.int64), len(codes)).astype(np.int64)
+    task, of = np.divmod(np.unique((_numbers(group, "tasks", np.int64) * len(codes) + of)[total[of] > 0]), max(1, len(codes)))
+    tasks, at = np.unique(task, return_index=True)
+    cut = lambda x: [y.tobytes() for y in np.split(x[of], at[1:])][: len(tasks)]
+    before, kinds = np.unique((codes[total > 0] >> np.uint64(32)).astype(np.int64), return_counts=True)
+    none = [None] * len(before)
+    return pa.table([
+        pa.array(np.concatenate([tasks, -before]), pa.int64()), pa.array(cut(codes) + none, pa.binary()), pa.array(cut(total) + none, pa.binary()),
+        pa.array([None] * len(tasks) + kinds.tolist(), pa.int64())], ["bucket", "codes", "counts", "kinds"])
+
+
 def _context(words: _Words, second: np.ndarray, first: np.ndarray) -> np.ndarray:
     return first.astype(np.int64) * (SPLIT + 2) + second % words.of(words.split, first)
 
 
-def _learn_and_score(words: _Words, log_ranges: int):
+def _learn_and_score(words: _Words, followers: np.ndarray, log_ranges: int):
     """The summed log-probabilities of each text's words in these contexts, packed by ranges of texts."""
 
-    def run(group: pa.Table) -> pa.Table:
+    def run(group: pa.Table, answers: pa.Table) -> pa.Table:
         read = lambda name, kind: np.concatenate([from_columns(x, kind) for x in group[name].to_pylist()])
         keys, lengths = read("text_keys", np.int64), read("lengths", np.int32)
         training = np.repeat(~np.frombuffer(b"".join(group["held_out"].to_pylist()), bool), lengths)
         second, first, word = (read(name, np.uint32) for name in ("second", "first", "word"))
-        score = words.of(words.alone, word)
-        near, near_kinds = pd.factorize(_context(words, second, first))
-        both, kinds = pd.factorize(np.concatenate([word, second]))
-        number, before = both[: len(word)].astype(np.int64), both[len(word) :]
-        far, far_kinds = pd.factorize(near.astype(np.int64) * len(kinds) + before)
-        for context, size, discount in ((near, len(near_kinds), DISCOUNTS[0]), (far, len(far_kinds), DISCOUNTS[1])):
-            context = context.astype(np.int64)
-            level = Level(context[training], number[training], score[training], size, len(kinds), discount)
+        codes, counts = _numbers(answers, "codes", np.uint64), _numbers(answers, "counts", np.int64)
+        before, after = (codes >> np.uint64(32)).astype(np.uint32), codes.astype(np.uint32)
+        score, n = words.of(words.alone, word), len(word)
+        near, near_kinds = pd.factorize(np.concatenate([first, before]))
+        both, kinds = pd.factorize(np.concatenate([word, second, after]))
+        near, both = near.astype(np.int64), both.astype(np.int64)
+        number = both[:n]
+        far, far_kinds = pd.factorize(near[:n] * len(kinds) + both[n : 2 * n])
+        counted = Counted(near[n:], both[2 * n :], words.of(words.alone, after), counts, words.of(words.divided, near_kinds), words.of(followers, near_kinds))
+        here = training & (words.of(words.split, first) == 1)
+        for context, size, discount, learnt, more in ((near[:n], len(near_kinds), DISCOUNTS[0], here, counted), (far.astype(np.int64), len(far_kinds), DISCOUNTS[1], training, None)):
+            level = Level(context[learnt], number[learnt], score[learnt], size, len(kinds), discount, more)
             score = level.score(context, number, score)
         of, texts = pd.factorize(np.repeat(keys, lengths))
         score, order = np.bincount(of, score, len(texts)), np.argsort(texts)
@@ -215,9 +270,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = keyed.select("text_key", "held_out", "text").mapInArrow(lambda batches: _by_context(shared.value, buckets)(batches), SEQUENCES)
+    asked = keyed.select("held_out", "text").mapInArrow(
+        lambda batches: _ask(shared.value, buckets)(batches), "part long, tasks binary, codes binary, counts binary")
+    answers = materialise(asked.groupBy("part").applyInArrow(_answer, "bucket long, codes binary, counts binary, kinds long"), "counts-over-contexts")
+    followers = np.zeros(len(words.split), np.int64)
+    for r in answers.where("bucket < 0").groupBy("bucket").agg(F.sum("kinds").alias("kinds")).collect():  # one row for each word with several contexts
+        followers[-r.bucket] = r.kinds
+    followers = followers[: np.flatnonzero(followers).max(initial=0) + 2]
     log_ranges = max(1, buckets.bit_length() - 1)
-    sums = parts.groupBy("bucket").applyInArrow(
-        lambda group: _learn_and_score(shared.value, log_ranges)(group), "texts_range long, texts binary, scores binary")
+    sums = parts.groupBy("bucket").cogroup(answers.where("bucket >= 0").groupBy("bucket")).applyInArrow(
+        lambda group, known: _learn_and_score(shared.value, followers, log_ranges)(group, known), "texts_range long, texts binary, scores binary")
     scores = sums.groupBy("texts_range").applyInArrow(_by_text, "text_key long, score double")
     # Rows that repeat an id and its text share a key, and with it one sum for all of them.
     copies = by_count.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))

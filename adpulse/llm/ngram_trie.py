@@ -10,6 +10,7 @@ only. Levels are memory-mapped from an unnamed file that ends with the trie.
 from __future__ import annotations
 
 import tempfile
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -78,21 +79,41 @@ class RisingSequence:
         return np.where(there, first, -1)
 
 
+@dataclass
+class Counted:
+    """Distinct pairs of context and word with counts from a larger corpus, and those contexts' totals there (0 for other contexts)."""
+
+    context: np.ndarray
+    word: np.ndarray
+    shorter: np.ndarray
+    count: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+
+
 class Level:
     """The words that follow each context, with their probabilities, and each context's weight for words that never do.
 
     With C occurrences of a context and T different words after it, a word seen c
     times has (c - d) / C, plus d T / C times its probability after the shorter context.
+    Contexts in ``counted`` have their counts from there, and none among the occurrences.
     """
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray, contexts: int, words: int, discount: float):
+    def __init__(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray, contexts: int, words: int, discount: float, counted: Counted | None = None):
         keys, first, counts = np.unique(context * words + word, return_index=True, return_counts=True)
+        shorter = shorter[first]
+        if counted:
+            keys = np.concatenate([keys, counted.context * words + counted.word])
+            order = np.argsort(keys)
+            keys, counts, shorter = keys[order], np.concatenate([counts, counted.count])[order], np.concatenate([shorter, counted.shorter])[order]
         parent = keys // words
         total = np.bincount(parent, counts, contexts)
         kinds = np.bincount(parent, minlength=contexts)
+        if counted:
+            total, kinds = np.where(counted.total > 0, counted.total, total), np.where(counted.total > 0, counted.kinds, kinds)
         weight = discount * kinds / np.maximum(total, 1)
         weight[total == 0] = 1
-        chance = (counts - discount) / total[parent] + weight[parent] * 10.0 ** shorter[first]
+        chance = (counts - discount) / total[parent] + weight[parent] * 10.0 ** shorter
         self.words = words
         self.entries = RisingSequence(keys, contexts * words)
         self.chance, self.weight = _mapped(quantise(np.log10(chance))), _mapped(quantise(np.log10(weight)))

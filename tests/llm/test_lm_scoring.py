@@ -69,5 +69,17 @@ def test_scores(spark, monkeypatch):
     check_base(rows, few)
 
 
+def scores(docs):
+    return {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+
+
+def test_dividing_the_contexts_of_frequent_words_changes_no_score(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up()[1:], SCHEMA).repartition(4)
+    divided = scores(docs)
+    monkeypatch.setattr(lm_scoring, "SPLIT", 1)
+    whole = scores(docs)
+    assert all(abs(divided[i] - whole[i]) <= 1e-3 * max(1, abs(whole[i])) for i in whole)
+
+
 def test_empty_table(spark):
     assert lm_scoring.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
