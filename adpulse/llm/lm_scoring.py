@@ -5,7 +5,8 @@ training texts and in texts to score alike, meet in one task, which counts them,
 builds that part of the trie and answers from it; only sums per text leave it. No
 task ever holds the whole model. A frequent word is split into as many contexts,
 by the word before it, as its share of the corpus asks for; what follows the word
-itself is counted over all of them first.
+itself is counted over all of them first, and so are the words that are too rare to
+be known everywhere.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from adpulse.session import materialise
 #: The end of a text is a token of its own, of this hash.
 END = 0x5EED
 #: So many of the most frequent words are known to every task with their exact counts, 16 bytes each;
-#: the model gives all rarer and unknown words the same probability when no context is known.
+#: the counts of rarer words are sent to the tasks that hold them.
 FREQUENT = 1 << 20
 #: Numbers of words: the beginning of a text, then the frequent words by count, then the rare ones by hash.
 BEGIN, FIRST, RARE = 0, 1, FREQUENT + 1
+#: Codes from here on stand for rare words, by hash; lower ones for a word with several contexts and the next word, by number.
+ALONE = 1 << 63
 #: No context has a larger share of the corpus than about one in this many.
 SPLIT = 1024
 DISCOUNTS = (0.85, 0.85)
@@ -65,9 +68,8 @@ class _Words:
         by_hash = np.argsort(hashes)
         self.hashes, self.number, self.counts = hashes[by_hash], number[by_hash], counts[order]
         self.total, self.scale = total, np.log10(total + 0.5 * (types + 1))
-        rare = types - len(counts)
-        rest = (total - int(counts.sum()) + 0.5 * (rare + 1)) / (rare + 1)
-        self.alone = np.concatenate(([rest], self.counts + 0.5, [rest]))  # by number; the last for all rare words
+        self.all_known = types == len(counts)
+        self.alone = np.concatenate(([0.5], self.counts + 0.5, [0.5]))  # by number; the last for words that no training text has
         self.alone = np.log10(self.alone) - self.scale
         self.split = np.concatenate(([1], 1 + SPLIT * self.counts // max(1, total), [1])).astype(np.int64)
         self.divided = np.where(self.split > 1, np.concatenate(([0], self.counts, [0])), 0)  # counts of the words with several contexts
@@ -83,6 +85,15 @@ class _Words:
     def of(self, table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         return table[np.minimum(numbers, len(table) - 1)]
 
+    def by_count(self, numbers: np.ndarray, rare: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log-probability of each word by its count alone; ``rare`` has the rising numbers of the rare words with ``counts``."""
+        score = self.of(self.alone, numbers)
+        if len(rare):
+            asked = np.flatnonzero(numbers >= RARE)
+            at = np.minimum(np.searchsorted(rare, numbers[asked]), len(rare) - 1)
+            score[asked] = np.log10(np.where(rare[at] == numbers[asked], counts[at], 0) + 0.5) - self.scale
+        return score
+
 
 def _by_count(words: _Words):
     """Per text: its tokens, the known ones and their summed log-probability by count; rare words are left to a join."""
@@ -142,9 +153,9 @@ def _by_context(words: _Words, buckets: int):
 
 
 def _ask(words: _Words, buckets: int):
-    """What each context's task has to know of the whole corpus: the pairs it holds of a word with several contexts and the next word.
+    """What each context's task has to know of the whole corpus: its rare words, and its pairs of a word with several contexts and the next word.
 
-    Pairs are sent by hash, with the task that asks and how often its training texts have them.
+    Both are sent by code, with the task that asks and how often its training texts have them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +163,10 @@ def _ask(words: _Words, buckets: int):
             starts, hashes, second, first, word, bucket = _sequences(words, batch.column("text"), buckets)
             training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(starts))
             asked = words.of(words.split, first) > 1
-            code = first[asked].astype(np.uint64) << np.uint64(32) | word[asked]
-            found = pd.DataFrame({"task": bucket[asked].astype(np.int64), "code": code, "n": training[asked].astype(np.int64)})
+            rare = np.flatnonzero(word >= RARE) if not words.all_known else np.zeros(0, np.int64)
+            code = np.concatenate([first[asked].astype(np.uint64) << np.uint64(32) | word[asked], hashes[rare] >> np.uint64(1) | np.uint64(ALONE)])
+            both = np.concatenate([np.flatnonzero(asked), rare])
+            found = pd.DataFrame({"task": bucket[both].astype(np.int64), "code": code, "n": training[both].astype(np.int64)})
             found = found.groupby(["task", "code"], sort=False)["n"].sum().reset_index()
             task, code, n = (found[c].to_numpy() for c in ("task", "code", "n"))
             part = (mix(code) % np.uint64(buckets)).astype(np.int64)
@@ -176,7 +189,7 @@ def _answer(group: pa.Table) -> pa.Table:
     task, of = np.divmod(np.unique((_numbers(group, "tasks", np.int64) * len(codes) + of)[total[of] > 0]), max(1, len(codes)))
     tasks, at = np.unique(task, return_index=True)
     cut = lambda x: [y.tobytes() for y in np.split(x[of], at[1:])][: len(tasks)]
-    before, kinds = np.unique((codes[total > 0] >> np.uint64(32)).astype(np.int64), return_counts=True)
+    before, kinds = np.unique((codes[(total > 0) & (codes < ALONE)] >> np.uint64(32)).astype(np.int64), return_counts=True)
     none = [None] * len(before)
     return pa.table([
         pa.array(np.concatenate([tasks, -before]), pa.int64()), pa.array(cut(codes) + none, pa.binary()), pa.array(cut(total) + none, pa.binary()),
@@ -196,14 +209,19 @@ def _learn_and_score(words: _Words, followers: np.ndarray, log_ranges: int):
         training = np.repeat(~np.frombuffer(b"".join(group["held_out"].to_pylist()), bool), lengths)
         second, first, word = (read(name, np.uint32) for name in ("second", "first", "word"))
         codes, counts = _numbers(answers, "codes", np.uint64), _numbers(answers, "counts", np.int64)
+        alone = codes >= ALONE
+        rare = (RARE + ((codes[alone] - np.uint64(ALONE)) >> np.uint64(32))).astype(np.uint32)
+        order = np.argsort(rare)
+        rare, rare_counts = rare[order], counts[alone][order]
+        codes, counts = codes[~alone], counts[~alone]
         before, after = (codes >> np.uint64(32)).astype(np.uint32), codes.astype(np.uint32)
-        score, n = words.of(words.alone, word), len(word)
+        score, n = words.by_count(word, rare, rare_counts), len(word)
         near, near_kinds = pd.factorize(np.concatenate([first, before]))
         both, kinds = pd.factorize(np.concatenate([word, second, after]))
         near, both = near.astype(np.int64), both.astype(np.int64)
         number = both[:n]
         far, far_kinds = pd.factorize(near[:n] * len(kinds) + both[n : 2 * n])
-        counted = Counted(near[n:], both[2 * n :], words.of(words.alone, after), counts, words.of(words.divided, near_kinds), words.of(followers, near_kinds))
+        counted = Counted(near[n:], both[2 * n :], words.by_count(after, rare, rare_counts), counts, words.of(words.divided, near_kinds), words.of(followers, near_kinds))
         here = training & (words.of(words.split, first) == 1)
         for context, size, discount, learnt, more in ((near[:n], len(near_kinds), DISCOUNTS[0], here, counted), (far.astype(np.int64), len(far_kinds), DISCOUNTS[1], training, None)):
             level = Level(context[learnt], number[learnt], score[learnt], size, len(kinds), discount, more)

@@ -81,5 +81,13 @@ def test_dividing_the_contexts_of_frequent_words_changes_no_score(spark, monkeyp
     assert all(abs(divided[i] - whole[i]) <= 1e-3 * max(1, abs(whole[i])) for i in whole)
 
 
+def test_rare_words_keep_their_own_counts(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up()[1:], SCHEMA).repartition(4)
+    known = scores(docs)
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 100)
+    few = scores(docs)
+    assert all(abs(few[i] - known[i]) <= 1e-3 * max(1, abs(known[i])) for i in known)
+
+
 def test_empty_table(spark):
     assert lm_scoring.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
