@@ -21,7 +21,7 @@ PATTERNS = [
 #: Strings of no known form: reported only when they mix letters and digits and look live.
 LOOSE = ("opaque", r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
-#: A string held by more owners, or in more repositories, than this is a copied example.
+#: A string held by more owners than this is a copied example, and so is one of several owners in more repositories.
 MAX_OWNERS = 2
 MAX_REPOSITORIES = 20
 
@@ -72,12 +72,12 @@ def _spans(found: DataFrame) -> DataFrame:
 
 
 def _ownership(spans: DataFrame) -> DataFrame:
-    """Per secret, whether few enough owners and repositories hold it to look live."""
+    """Per secret, whether it looks live: a single owner holds it, in however many copies, or few owners in few repositories."""
     return (
         spans.select("secret_hash", "owner", "repository").distinct()
         .groupBy("secret_hash", "owner").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("secret_hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
-        .select("secret_hash", ((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)).alias("live"))
+        .select("secret_hash", ((F.col("owners") == 1) | (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)).alias("live"))
     )
 
 
