@@ -12,6 +12,7 @@ confirmed on the full sets within a family.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ DEPTH = 8
 HASHES = ORDERS * DEPTH
 #: Neighbours up to this far apart need at least this many equal hashes at the start of their labels.
 REACH = [(256, 3), (1024, 5), (4096, 8)]
-#: Candidates whose signatures agree less than this are left out: at a similarity of 0.85 that is 4.7 standard deviations.
-LEAST_AGREEMENT = 0.70
+#: Candidates are left out when their signatures agree by this many standard deviations less than those of the least similar texts to link.
+DEVIATIONS = 4.75
 #: Texts and shingles compared in one task; larger families are compared block by block.
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 1_500_000
@@ -94,7 +95,13 @@ def _join(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_agreement(percent: int) -> float:
+    """The share of equal hashes that candidates need when texts are linked from ``percent`` / 100."""
+    similarity = percent / 100
+    return similarity - DEVIATIONS * (similarity * (1 - similarity) / HASHES) ** 0.5
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Stars of candidates among rows sorted by label; the last rows of a batch are looked at again with the next."""
     far = REACH[-1][0]
     tail: pa.Table | None = None
@@ -117,13 +124,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
             new = root[active] != root[other]
             x, y = active[new], other[new]
-            alike = (both[x] == both[y]).mean(1) >= LEAST_AGREEMENT
+            alike = (both[x] == both[y]).mean(1) >= least
             if alike.any():
                 root = _join(root, x[alike], y[alike])
         yield _stars(ids, root)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, percent: int) -> DataFrame:
     """Candidate links among texts with different sets. Labels that start like no other are dropped before signatures move."""
     heads = texts.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"), "signature").select(
         "doc_id", "tree", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * REACH[0][1]})").alias("head"))
@@ -132,7 +139,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     label = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")
     keyed = rows.select("doc_id", "tree", "signature", label.alias("label"))
     in_order = keyed.repartitionByRange("tree", "label", "doc_id").sortWithinPartitions("tree", "label", "doc_id")
-    return in_order.select("doc_id", "tree", "signature").mapInArrow(_neighbours, "a long, b long")
+    neighbours = partial(_neighbours, least=_least_agreement(percent))
+    return in_order.select("doc_id", "tree", "signature").mapInArrow(neighbours, "a long, b long")
 
 
 def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -213,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
              F.count(F.lit(1)).alias("copies")), "distinct-sets")
-    families = connected_components(_candidates(texts), "a", "b")
+    families = connected_components(_candidates(texts, percent), "a", "b")
     same_id = signed.where("n_shingles > 0").join(texts.select("set_digest", F.col("doc_id").alias("first")), "set_digest").where(
         "doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     linked = connected_components(_links(docs, texts, families, percent).unionByName(same_id), "a", "b")

@@ -60,6 +60,15 @@ def test_families_in_many_blocks_give_the_same_groups(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
+def test_pairs_at_a_lower_limit_are_all_found(spark):
+    rows = []
+    for i in range(3000):
+        common = " ".join(f"w{i}x{k}" for k in range(44))  # 40 runs of five words, and five more in each text
+        rows += [(2 * i + j, " ".join([common, *(f"t{i}x{j}x{k}" for k in range(5))]), "") for j in range(2)]
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), percent=80).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [*made_up(3)[:60], (None, "no id", ""), (0, "repeated id", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
