@@ -21,7 +21,8 @@ from adpulse.llm.words import all_hashes, mix, slices
 from adpulse.session import materialise
 
 #: The model is fitted on at most this many trusted texts of each language, each of at most ``TRUSTED_CHARS``
-#: characters; that bounds the model, which is sent to every task. One in ``HELD_OUT`` of them sets the threshold.
+#: characters; that bounds the model, which is sent to every task. One in ``HELD_OUT`` of them is left out, and sets the
+#: threshold together with all other trusted texts.
 TRUSTED_TEXTS = 3000
 TRUSTED_CHARS = 20_000
 HELD_OUT = 4
@@ -151,14 +152,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     Everything that has words is kept in languages without such texts to set a threshold by.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
+    trusted = docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
     chance = F.xxhash64("doc_id", F.lit("trusted"))
-    trusted = (
-        docs.select("doc_id", "text", "lang").where(F.char_length("text").between(1, TRUSTED_CHARS)).join(good, "doc_id", "left_semi")
+    fitted = materialise(
+        trusted.where(F.char_length("text").between(1, TRUSTED_CHARS))
         .withColumn("chance", chance).withColumn("place", F.expr("row_number() over (partition by lang order by chance, doc_id)"))
-        .where(F.col("place") <= TRUSTED_TEXTS)
-    )
-    trusted = materialise(trusted, "trusted-texts")
-    model = fit_kneser_ney(trusted.where(F.col("place") % HELD_OUT != 0))
+        .where((F.col("place") <= TRUSTED_TEXTS) & (F.col("place") % HELD_OUT != 0)), "fitted-texts")
+    model = fit_kneser_ney(fitted)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,13 +167,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(n)], ["lang", "score", "n"])
 
     scored = materialise(
-        trusted.where(F.col("place") % HELD_OUT == 0).select("lang", "text").mapInArrow(run, "lang string, score double, n long").where("n > 0"), "trusted-scores")
+        trusted.join(fitted.select("doc_id"), "doc_id", "left_anti").select("lang", "text")
+        .mapInArrow(run, "lang string, score double, n long").where("n > 0"), "trusted-scores")
     ordinary = scored.agg(F.sum(F.col("score") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+    # Rounded, as exact percentiles hold every distinct value in memory.
     steadied = (F.col("score") * F.col("n") + F.lit(ordinary * ORDINARY_WORDS)) / (F.col("n") + ORDINARY_WORDS)
-    rows = scored.withColumn("score", steadied).cube("lang").agg(
+    rows = scored.withColumn("score", F.round(steadied, 4)).cube("lang").agg(
         F.percentile("score", F.lit(QUANTILE)).alias("least"), F.min("score").alias("lowest"), F.count(F.lit(1)).alias("n"), F.grouping("lang").alias("every")).collect()
     common = min((r.least for r in rows if r.every and r.n), default=float("-inf"))
-    least = {r.lang: (r.least if r.n >= FEWEST_TEXTS else min(r.lowest, common)) - MARGIN for r in rows if not r.every}
+    known = {r.lang for r in fitted.select("lang").distinct().collect()}
+    least = {r.lang: (r.least if r.n >= FEWEST_TEXTS else min(r.lowest, common)) - MARGIN for r in rows if not r.every and r.lang in known}
     return QualityModel(model, ordinary, least)
 
 

@@ -66,3 +66,13 @@ def test_documents_of_languages_without_trusted_texts_stay(spark):
     got = judge_quality(docs, labels).where("n_words > 0").collect()
     assert all(r.kept for r in got if r.lang != "aa")
     assert np.mean([r.kept for r in got if r.lang == "aa" and r.doc_id not in good]) < 0.05
+
+
+def test_trusted_texts_too_long_for_the_model_count_for_the_threshold(spark):
+    rng = random.Random(4)
+    common, rare = [f"aa{k}" for k in range(800)], [f"rare{k}" for k in range(5000)]
+    rows = [(i, prose(rng, common), "aa", "x") for i in range(400)]
+    rows += [(i, " ".join(rng.choices(rare, k=3000)), "aa", "x") for i in range(400, 420)]
+    labels = spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int")
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA), labels).collect()
+    assert np.mean([r.kept for r in got if r.doc_id >= 400]) > 0.9
