@@ -146,18 +146,23 @@ class QualityModel:
         return score, n, least, score >= least
 
 
+def _choose(texts: DataFrame) -> DataFrame:
+    """``doc_id, lang_key`` of the texts to fit on. Each part of a language is ranked by itself first, so no task ranks a whole one."""
+    ids = texts.select("doc_id", "lang_key", F.xxhash64("doc_id", F.lit("trusted")).alias("chance")).distinct()
+    for group in ("lang_key, pmod(chance, 256)", "lang_key"):
+        ids = ids.withColumn("place", F.expr(f"row_number() over (partition by {group} order by chance, doc_id)")).where(F.col("place") <= TRUSTED_TEXTS)
+    return ids.where(F.col("place") % HELD_OUT != 0).select("doc_id", "lang_key")
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the rows of ``docs`` (``doc_id, text, lang``) that ``labels`` (``doc_id, quality``) calls good.
 
     Everything that has words is kept in languages without such texts to set a threshold by.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text", "lang").join(good, "doc_id", "left_semi")
-    chance = F.xxhash64("doc_id", F.lit("trusted"))
-    fitted = materialise(
-        trusted.where(F.char_length("text").between(1, TRUSTED_CHARS))
-        .withColumn("chance", chance).withColumn("place", F.expr("row_number() over (partition by lang order by chance, doc_id)"))
-        .where((F.col("place") <= TRUSTED_TEXTS) & (F.col("place") % HELD_OUT != 0)), "fitted-texts")
+    trusted = docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("lang_key")).join(good, "doc_id", "left_semi")
+    short = trusted.where(F.char_length("text").between(1, TRUSTED_CHARS))
+    fitted = materialise(short.join(materialise(_choose(short), "fitted-ids"), ["doc_id", "lang_key"], "left_semi").distinct(), "fitted-texts")
     model = fit_kneser_ney(fitted)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

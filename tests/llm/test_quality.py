@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from adpulse.llm import quality
 from adpulse.llm.quality import drop_low_quality, fit_kneser_ney, judge_quality
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -76,3 +77,16 @@ def test_trusted_texts_too_long_for_the_model_count_for_the_threshold(spark):
     labels = spark.createDataFrame([(r[0], 1) for r in rows], "doc_id long, quality int")
     got = judge_quality(spark.createDataFrame(rows, SCHEMA), labels).collect()
     assert np.mean([r.kept for r in got if r.doc_id >= 400]) > 0.9
+
+
+def test_texts_to_fit_on_are_ranked_in_parts_and_without_their_text(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "TRUSTED_TEXTS", 20)
+    texts = spark.range(3000).selectExpr("id as doc_id", "repeat('x ', 9) as text", "id % 2 as lang_key").localCheckpoint()
+    chosen = quality._choose(texts)
+    place = "row_number() over (partition by lang_key order by xxhash64(doc_id, 'trusted'), doc_id) as place"
+    want = texts.selectExpr("doc_id", "lang_key", place).where("place <= 20 and place % 4 != 0").drop("place")
+    assert sorted(chosen.collect()) == sorted(want.collect()) and chosen.count() == 30
+    chosen.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    ranked = [s for s in steps if ") Window\n" in s or ") Exchange\n" in s]
+    assert any(") Window\n" in s for s in ranked) and not any("text#" in s for s in ranked)
