@@ -34,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document stand in passages that are repeated, and the digest of the rest."""
-    return substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+    return substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"), with_text=False)
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -161,19 +162,20 @@ def _digest(words: list[bytes]) -> str:
     return hashlib.sha256(b" ".join(words)).hexdigest()
 
 
-def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts and digests of the uncut texts; only texts that may lose words are carried on."""
+def _whole(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+    """Counts and digests of the uncut texts. Texts that may lose words are carried on, and the words of the others if wanted."""
     for batch in batches:
         words = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
         no_blocks = batch.column("places").is_null()
+        done = pa.array([b" ".join(w).decode() if with_text and alone else None for w, alone in zip(words, no_blocks.to_pylist())], batch.column("text").type)
         yield pa.RecordBatch.from_arrays([
             batch.column("text_key"), batch.column("doc_id"), pa.array([len(w) for w in words], pa.int64()),
             pa.array([_digest(w) if alone else None for w, alone in zip(words, no_blocks.to_pylist())], pa.string()),
-            pa.compute.if_else(no_blocks, pa.scalar(None, batch.column("text").type), batch.column("text")), batch.column("places"),
+            pa.compute.if_else(no_blocks, done, batch.column("text")), batch.column("places"),
         ], ["text_key", "doc_id", "n_words", "kept_sha256", "text", "places"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         removed, digests, texts = [], [], []
         for text, windows in zip(batch.column("text").to_pylist(), batch.column("places")):
@@ -187,32 +189,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left = list(compress(words, keep.tolist()))
             removed.append(len(words) - len(left))
             digests.append(_digest(left))
-            texts.append(b" ".join(left).decode())
+            texts.append(b" ".join(left).decode() if with_text else None)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string()),
         ], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """Remove every word in a run of 35 words that also begins anywhere else, in the same text or another.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256, kept_text`` per row of
     ``docs`` (``doc_id, text``; other columns are ignored). Words are runs of
     characters other than ASCII white space, unchanged; the digest is that of the
-    kept words joined by one space. ``kept_text`` is that text where words were
-    compared, and null where nothing was repeated. All copies of a passage go.
-    Null and empty texts have no words. Repeated rows are texts of their own.
+    kept words joined by one space, and ``kept_text`` is that text; without
+    ``with_text`` the column is left out and not computed. All copies of a passage
+    go. Null and empty texts have no words. Repeated rows are texts of their own.
     """
     log_buckets = _buckets(docs)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = materialise(_meet(keyed.select("text_key", "text").mapInArrow(_probe(log_buckets), ASK), np.uint32, log_buckets), "repeated-blocks")
     counted = materialise(
         keyed.join(blocks, "text_key", "left").select("text_key", "doc_id", "text", "places")
-        .mapInArrow(_whole, "text_key long, doc_id long, n_words long, kept_sha256 string, text string, places array<int>"), "texts-with-blocks")
+        .mapInArrow(partial(_whole, with_text=with_text), "text_key long, doc_id long, n_words long, kept_sha256 string, text string, places array<int>"), "texts-with-blocks")
     several = counted.where("places is not null")
     windows = _meet(several.select("text_key", "text", "places").mapInArrow(_extend(log_buckets), ASK), np.uint64, log_buckets)
     cut = several.drop("places").join(windows, "text_key", "left").select("doc_id", "n_words", "text", "places").mapInArrow(
-        _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+        partial(_cut, with_text=with_text), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     untouched = counted.where("places is null").select(
-        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256", F.lit(None).cast("string").alias("kept_text"))
-    return untouched.unionByName(cut)
+        "doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"), "kept_sha256", F.col("text").alias("kept_text"))
+    every = untouched.unionByName(cut)
+    return every if with_text else every.drop("kept_text")

@@ -48,5 +48,13 @@ def test_kept_text_has_the_kept_words(spark):
     assert {r.doc_id: r.kept_text for r in remove_repeated_passages(docs).collect()} == {1: "a b c", 2: "d"}
 
 
+def test_every_document_has_its_kept_text(spark):
+    docs = spark.createDataFrame(made_up(), SCHEMA)
+    got = remove_repeated_passages(docs).collect()
+    assert any(r.n_words and not r.n_removed for r in got)
+    assert all(hashlib.sha256(r.kept_text.encode()).hexdigest() == r.kept_sha256 for r in got)
+    assert "kept_text" not in remove_repeated_passages(docs, with_text=False).columns
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
