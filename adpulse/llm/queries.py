@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (
-    decontamination, exact_dedup, html_extraction, lm_scoring, near_dedup, piece_encoding, quality, secrets, substring_dedup, token_files,
+    decontamination, exact_dedup, html_extraction, lm_scoring, near_dedup, pair_encoding, piece_encoding, quality, secrets, substring_dedup, token_files,
 )
 from adpulse.session import new_run_dir
 from adpulse.sources.tables import read_table
@@ -74,3 +74,10 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | N
     path = new_run_dir(spark, "token-ids")
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_file, "word_bpe_49k.json"), path)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pair_round_trip(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of the byte-pair token ids of every document and of the text decoded from them."""
+    vocabulary = pair_encoding.read_vocabulary(_tokenizer(tokenizer_file, "byte_bpe_50k.json"))
+    decoded = pair_encoding.decode_ids(pair_encoding.encode_texts(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
