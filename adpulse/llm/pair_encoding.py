@@ -29,8 +29,7 @@ from adpulse.llm.words import slices
 
 #: How the vocabulary's words are cut: contractions, then letters, digits and marks, each with a space in front, then white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_CHUNKS = 500_000
-SLICE_BYTES = 4 << 20
+REMEMBERED_CHUNKS = 300_000
 #: White space by Unicode; the control characters 28 to 31, which Python counts too, are none.
 WHITE_SPACE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
 
@@ -170,7 +169,7 @@ class PairCoder:
             length += 1
             token = self.token[node]
             hit = token >= 0
-            found.append((at[hit], token[hit], np.full(int(hit.sum()), length)))
+            found.append((at[hit].astype(np.int32), token[hit], np.full(int(hit.sum()), length, np.int32)))
             more = (node > 0) & (node < self.inner) & (left[at] > length)
             at, node = at[more], node[more]
         at, token, size = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
@@ -271,7 +270,7 @@ def encode_texts(docs: DataFrame, vocabulary: PairVocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(digest, shared)
         for batch in batches:
-            for first, last in slices(batch.column(1), SLICE_BYTES):
+            for first, last in slices(batch.column(1)):
                 ids = coder.encode([t or "" for t in batch.column(1).slice(first, last - first).to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.RecordBatch.from_arrays([
