@@ -43,7 +43,9 @@ def duck(tables_dir):
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
