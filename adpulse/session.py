@@ -48,6 +48,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has ended well."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write a frame once below the checkpoint root and return it read back.
 

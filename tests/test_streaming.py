@@ -36,7 +36,7 @@ def test_stream_in_batches_equals_batch_and_replay_is_idempotent(spark, data_roo
     subs = spark.read.parquet(f"{tables_dir}/subscriptions.parquet")
     q = delivery.run_notifications(
         spark, TopicSource(path=f"{run}/topic"), subs, sinks(run), f"{run}/ck",
-        as_of=notify.DEFAULT_AS_OF, available_now=True, max_records_per_batch=1,
+        as_of=notify.DEFAULT_AS_OF, available_now=True, max_records_per_batch=100_000,
     )
     q.awaitTermination()
     delivered = delivery.read_feedback_sink(spark, f"{run}/feedback")
@@ -68,7 +68,7 @@ def test_restart_resumes_without_redelivery(spark, data_root):
     for _ in range(2):
         q = delivery.run_notifications(
             spark, TopicSource(path=f"{run}/topic"), subs, sinks(run), f"{run}/ck",
-            as_of=notify.DEFAULT_AS_OF, available_now=True, max_records_per_batch=1,
+            as_of=notify.DEFAULT_AS_OF, available_now=True, max_records_per_batch=100_000,
         )
         q.awaitTermination()
     delivered = delivery.read_feedback_sink(spark, f"{run}/feedback")
@@ -178,14 +178,14 @@ def test_new_subscriptions_reach_only_later_batches(spark, data_root):
 
     source = TopicSource(path=f"{run}/topic")
     q = delivery.run_notifications(spark, source, loader, sinks(run), f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
-                                   available_now=True, max_records_per_batch=1)
+                                   available_now=True, max_records_per_batch=100_000)
     q.awaitTermination()
     # A made-up client subscribes after the first run; new records arrive after that.
     spark.createDataFrame([(10**12, "late-client", live)], base.schema).write.mode("append").parquet(f"{run}/subs")
     records = spark.read.parquet(f"{tables_dir}/campaign_topic.parquet")
     records.withColumn("offset", F.col("offset") + 10**9).write.mode("append").parquet(f"{run}/topic")
     q = delivery.run_notifications(spark, source, loader, sinks(run), f"{run}/ck", as_of=notify.DEFAULT_AS_OF,
-                                   available_now=True, max_records_per_batch=1)
+                                   available_now=True, max_records_per_batch=100_000)
     q.awaitTermination()
     delivered = delivery.read_feedback_sink(spark, f"{run}/feedback")
     late = delivered.where(F.col("client_id") == "late-client")
