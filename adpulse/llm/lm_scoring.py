@@ -32,8 +32,12 @@ FREQUENT = 1 << 20
 BEGIN, FIRST, RARE = 0, 1, FREQUENT + 1
 #: Codes from here on stand for rare words, by hash; lower ones for a word with several contexts and the next word, by number.
 ALONE = 1 << 63
-#: No context has a larger share of the corpus than about one in this many.
+#: Tokens that meet in one group, on average. The number of groups follows from the corpus; shuffle partitions are the least.
+GROUP_TOKENS = 1_000_000
+#: A word has another context for every share of the corpus of one in this many, or for every ``GROUP_TOKENS // 4`` of its occurrences.
 SPLIT = 1024
+#: Texts whose sums are added up in one group.
+GROUP_TEXTS = 20_000
 DISCOUNTS = (0.85, 0.85)
 TEXTS_AT_ONCE = 2500
 
@@ -71,7 +75,8 @@ class _Words:
         self.all_known = types == len(counts)
         self.alone = np.concatenate(([0.5], self.counts + 0.5, [0.5]))  # by number; the last for words that no training text has
         self.alone = np.log10(self.alone) - self.scale
-        self.split = np.concatenate(([1], 1 + SPLIT * self.counts // max(1, total), [1])).astype(np.int64)
+        self.shares = max(SPLIT, 4 * total // GROUP_TOKENS)
+        self.split = np.concatenate(([1], 1 + self.shares * self.counts // max(1, total), [1])).astype(np.int64)
         self.divided = np.where(self.split > 1, np.concatenate(([0], self.counts, [0])), 0)  # counts of the words with several contexts
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -197,7 +202,7 @@ def _answer(group: pa.Table) -> pa.Table:
 
 
 def _context(words: _Words, second: np.ndarray, first: np.ndarray) -> np.ndarray:
-    return first.astype(np.int64) * (SPLIT + 2) + second % words.of(words.split, first)
+    return first.astype(np.int64) * (words.shares + 2) + second % words.of(words.split, first)
 
 
 def _learn_and_score(words: _Words, followers: np.ndarray, log_ranges: int):
@@ -258,6 +263,11 @@ def _frequent_words(counts: DataFrame) -> pa.Table:
     return counts.where(level >= F.lit(float(least))).toArrow()
 
 
+def group_count(rows: int, at_once: int, least: int) -> int:
+    """Groups that keep to about ``at_once`` rows each however many there are, and at least ``least``."""
+    return max(least, -(-rows // at_once))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score all texts by a model of those for which ``held_out`` is false.
 
@@ -286,7 +296,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     rare = rare.join(counts, "word", "left").groupBy("text_key").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"), F.sum(F.col("times") * chance).alias("rare_score"))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_texts, n_tokens = by_count.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = group_count(n_tokens, GROUP_TOKENS, partitions)
     parts = keyed.select("text_key", "held_out", "text").mapInArrow(lambda batches: _by_context(shared.value, buckets)(batches), SEQUENCES)
     asked = keyed.select("held_out", "text").mapInArrow(
         lambda batches: _ask(shared.value, buckets)(batches), "part long, tasks binary, codes binary, counts binary")
@@ -295,7 +307,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     for r in answers.where("bucket < 0").groupBy("bucket").agg(F.sum("kinds").alias("kinds")).collect():  # one row for each word with several contexts
         followers[-r.bucket] = r.kinds
     followers = followers[: np.flatnonzero(followers).max(initial=0) + 2]
-    log_ranges = max(1, buckets.bit_length() - 1)
+    log_ranges = max(1, group_count(n_texts, GROUP_TEXTS, partitions).bit_length() - 1)
     sums = parts.groupBy("bucket").cogroup(answers.where("bucket >= 0").groupBy("bucket")).applyInArrow(
         lambda group, known: _learn_and_score(shared.value, followers, log_ranges)(group, known), "texts_range long, texts binary, scores binary")
     scores = sums.groupBy("texts_range").applyInArrow(_by_text, "text_key long, score double")

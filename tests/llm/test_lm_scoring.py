@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adpulse.llm import lm_scoring
@@ -89,5 +90,58 @@ def test_rare_words_keep_their_own_counts(spark, monkeypatch):
     assert all(abs(few[i] - known[i]) <= 1e-3 * max(1, abs(known[i])) for i in known)
 
 
+def plain_scores(rows):
+    """Counts by plain dictionaries, with no trie, groups or rounding."""
+    split = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "")), None]
+    texts = [(d, ["begin", "begin", *split(t)]) for d, t, _ in rows]
+    alone, after = Counter(), {1: {}, 2: {}}
+    for d, words in texts:
+        if d % 5 != 1:
+            for i in range(2, len(words)):
+                alone[words[i]] += 1
+                for size in (1, 2):
+                    after[size].setdefault(tuple(words[i - size : i]), Counter())[words[i]] += 1
+    total = sum(alone.values())
+    for d, words in texts:
+        score = 0.0
+        for i in range(2, len(words)):
+            chance = (alone[words[i]] + 0.5) / (total + 0.5 * (len(alone) + 1))
+            for size, discount in zip((1, 2), lm_scoring.DISCOUNTS):
+                seen = after[size].get(tuple(words[i - size : i]))
+                if seen:
+                    n = sum(seen.values())
+                    chance = max(0.0, seen[words[i]] - discount) / n + discount * len(seen) / n * chance
+            score += math.log10(chance)
+        yield d, score
+
+
+def test_scores_equal_a_plain_model(spark):
+    rows = [r for r in made_up()[1:-2]]
+    got = scores(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    for d, want in plain_scores(rows):
+        assert abs(got[d] - want) <= 1e-3 * max(1, abs(want))
+
+
+def test_groups_stay_bounded_as_the_corpus_grows():
+    counts = np.array([10, 8, 5, 2, 1] * 40)
+    for times in (1, 10**6, 10**8):
+        n = counts * times
+        table = pa.table({"word": np.arange(len(n)), "n": n})
+        words = lm_scoring._Words(table, int(n.sum()), len(n))
+        context = words.counts / words.split[1:-1]
+        assert context.max() <= max(lm_scoring.GROUP_TOKENS, n.sum() / lm_scoring.SPLIT)
+        assert n.sum() / lm_scoring.group_count(int(n.sum()), lm_scoring.GROUP_TOKENS, 8) <= max(lm_scoring.GROUP_TOKENS, n.sum() / 8)
+    assert lm_scoring.group_count(10**11, lm_scoring.GROUP_TOKENS, 8) == 100_000
+
+
+def test_more_groups_change_no_score(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up()[1:], SCHEMA).repartition(4)
+    few = scores(docs)
+    monkeypatch.setattr(lm_scoring, "GROUP_TOKENS", 300)
+    monkeypatch.setattr(lm_scoring, "GROUP_TEXTS", 10)
+    many = scores(docs)
+    assert all(abs(few[i] - many[i]) <= 1e-3 * max(1, abs(few[i])) for i in few)
+
+
 def test_empty_table(spark):
     assert lm_scoring.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
