@@ -24,6 +24,8 @@ from adpulse.session import materialise
 #: characters; that bounds the model, which is sent to every task. One in ``HELD_OUT`` of them is left out, and sets the
 #: threshold together with all other trusted texts.
 TRUSTED_TEXTS = 3000
+#: Where there are more than five languages, they share this many, so that the model doesn't grow with their number.
+ALL_TRUSTED_TEXTS = 15_000
 TRUSTED_CHARS = 20_000
 HELD_OUT = 4
 #: Texts are rejected when they are predicted worse than this share of the trusted texts of their language,
@@ -36,6 +38,9 @@ ORDINARY_WORDS = 20
 #: or the lowest of their own texts if that is lower.
 FEWEST_TEXTS = 30
 
+#: Ids are sent to every task up to this number, 8 bytes each; more are joined by a shuffle.
+MAX_BROADCAST_IDS = 4_000_000
+
 BEGIN = 0x5EED
 
 
@@ -148,21 +153,28 @@ class QualityModel:
 
 def _choose(texts: DataFrame) -> DataFrame:
     """``doc_id, lang_key`` of the texts to fit on. Each part of a language is ranked by itself first, so no task ranks a whole one."""
-    ids = texts.select("doc_id", "lang_key", F.xxhash64("doc_id", F.lit("trusted")).alias("chance")).distinct()
+    ids = materialise(texts.select("doc_id", "lang_key", F.xxhash64("doc_id", F.lit("trusted")).alias("chance")).distinct(), "trusted-ids")
+    each = min(TRUSTED_TEXTS, ALL_TRUSTED_TEXTS // max(1, ids.select("lang_key").distinct().count()))
     for group in ("lang_key, pmod(chance, 256)", "lang_key"):
-        ids = ids.withColumn("place", F.expr(f"row_number() over (partition by {group} order by chance, doc_id)")).where(F.col("place") <= TRUSTED_TEXTS)
+        ids = ids.withColumn("place", F.expr(f"row_number() over (partition by {group} order by chance, doc_id)")).where(F.col("place") <= each)
     return ids.where(F.col("place") % HELD_OUT != 0).select("doc_id", "lang_key")
 
 
+def _only(texts: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The texts whose ``doc_id`` is (or, with ``left_anti``, isn't) among ``ids``, left where they are while the ids are few enough to send around."""
+    ids = materialise(ids.select("doc_id"), "chosen-ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the rows of ``docs`` (``doc_id, text, lang``) that ``labels`` (``doc_id, quality``) calls good.
 
     Everything that has words is kept in languages without such texts to set a threshold by.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("lang_key")).join(good, "doc_id", "left_semi")
+    trusted = _only(docs.select("doc_id", "text", "lang", F.xxhash64("lang").alias("lang_key")), good)
     short = trusted.where(F.char_length("text").between(1, TRUSTED_CHARS))
-    fitted = materialise(short.join(materialise(_choose(short), "fitted-ids"), ["doc_id", "lang_key"], "left_semi").distinct(), "fitted-texts")
+    fitted = materialise(_only(short, _choose(short)).distinct(), "fitted-texts")
     model = fit_kneser_ney(fitted)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -172,7 +184,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(n)], ["lang", "score", "n"])
 
     scored = materialise(
-        trusted.join(fitted.select("doc_id"), "doc_id", "left_anti").select("lang", "text")
+        _only(trusted, fitted, "left_anti").select("lang", "text")
         .mapInArrow(run, "lang string, score double, n long").where("n > 0"), "trusted-scores")
     ordinary = scored.agg(F.sum(F.col("score") * F.col("n")) / F.sum("n")).first()[0] or 0.0
     # Rounded, as exact percentiles hold every distinct value in memory.

@@ -1,6 +1,7 @@
 """The quality model: Kneser-Ney sums, and held-out accuracy on texts made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,45 @@ def test_chances_after_a_word_sum_to_one(spark):
         assert abs(sum(10 ** np.array(chances)) - 1) < 1e-4
 
 
+def plain_kneser_ney(texts):
+    """Interpolated modified Kneser-Ney for word pairs with plain dictionaries; returns log10 P(word | before)."""
+    pairs = Counter(p for t in texts for w in [["<s>", *t.split()]] for p in zip(w, w[1:]))
+    follows = Counter(w for _, w in pairs)
+
+    def less(counts):
+        n = [0, *(sum(c == i for c in counts.values()) for i in range(1, 5))]
+        y = n[1] / (n[1] + 2 * n[2])
+        return lambda c: min(c, 3) - (min(c, 3) + 1) * y * n[min(c, 3) + 1] / n[min(c, 3)]
+
+    by_pair, by_word, total = less(pairs), less(follows), len(pairs)
+    spare = sum(map(by_word, follows.values())) / total / (len(follows) + 1)
+    alone = lambda w: (follows[w] - by_word(follows[w])) / total + spare if w in follows else spare
+
+    def score(before, word):
+        seen = [c for (b, _), c in pairs.items() if b == before]
+        if not seen:
+            return np.log10(alone(word))
+        c = pairs[before, word]
+        return np.log10(((c - by_pair(c)) if c else 0) / sum(seen) + sum(map(by_pair, seen)) / sum(seen) * alone(word))
+
+    return score
+
+
+def test_scores_equal_a_plain_model(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, [f"w{i}" for i in range(300)]) for _ in range(30)]
+    model, plain = fit_kneser_ney(spark.createDataFrame([(t,) for t in texts], "text string")), plain_kneser_ney(texts)
+    for text in [*texts[:5], "w0 never w1 w299 w0", "never"]:
+        words = ["<s>", *text.split()]
+        assert abs(model.score(pa.array([text]))[0][0] - np.mean([plain(*p) for p in zip(words, words[1:])])) < 1e-4
+
+
+def test_languages_share_the_texts_that_are_fitted_on(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ALL_TRUSTED_TEXTS", 80)
+    chosen = quality._choose(spark.range(3000).selectExpr("id as doc_id", "id % 20 as lang_key"))
+    assert chosen.count() == 20 * 3  # four each, of which one in HELD_OUT is left out
+
+
 def test_held_out_texts(spark):
     rows, good = made_up()
     docs = spark.createDataFrame([*rows, rows[20]], SCHEMA)
@@ -81,7 +121,7 @@ def test_trusted_texts_too_long_for_the_model_count_for_the_threshold(spark):
 
 def test_texts_to_fit_on_are_ranked_in_parts_and_without_their_text(spark, monkeypatch, capsys):
     monkeypatch.setattr(quality, "TRUSTED_TEXTS", 20)
-    texts = spark.range(3000).selectExpr("id as doc_id", "repeat('x ', 9) as text", "id % 2 as lang_key").localCheckpoint()
+    texts = spark.range(3000).selectExpr("id as doc_id", "repeat('x ', 9) as text", "id % 2 as lang_key")
     chosen = quality._choose(texts)
     place = "row_number() over (partition by lang_key order by xxhash64(doc_id, 'trusted'), doc_id) as place"
     want = texts.selectExpr("doc_id", "lang_key", place).where("place <= 20 and place % 4 != 0").drop("place")
