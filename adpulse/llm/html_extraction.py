@@ -9,6 +9,7 @@ weights are learnt from labelled pages.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
@@ -26,11 +27,14 @@ WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 LABEL = re.compile(r"""\s(keep|drop)(?=[\s>/]|$)""")
 
-#: Elements whose content is no text, elements without content, and elements within a line of text.
+#: Elements whose content is no text, those of them that hold no elements, and elements without content.
 SKIPPED = frozenset("script style noscript template title textarea select option button iframe object svg math canvas audio video head".split())
 RAW = frozenset("script style title textarea iframe noscript template".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+#: Elements that stand on lines of their own. All others, unknown ones included, are part of a line.
+BLOCKS = frozenset(
+    "html body address article aside blockquote center details dialog dir div dl dt dd fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup"
+    " legend li main menu nav ol p pre search section summary table caption thead tbody tfoot tr td th ul".split())
 #: Elements that end an open element of the same group.
 SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 
@@ -77,7 +81,8 @@ class Tree:
     def read(self, html: str) -> None:
         """Add the elements and texts of one page."""
         page = self.element(-1, "page", "")
-        open_: list[tuple[str, int]] = [("", page)]  # inline elements carry the block they stand in
+        open_: list[tuple[str, int, bool]] = [("", page, True)]  # tag, the block it is or stands in, and whether it is one
+        places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         pieces: list[str] = []
         at = skipped = links = linked = 0
 
@@ -95,20 +100,19 @@ class Tree:
 
         def close(depth: int) -> None:
             nonlocal skipped, links
-            if any(tag not in INLINE for tag, _ in open_[depth:]):
+            if any(block for _, _, block in open_[depth:]):
                 end_block()
-            for tag, _ in open_[depth:]:
+            for tag, _, _ in open_[depth:]:
                 skipped -= tag in SKIPPED
                 links -= tag == "a"
+                places[tag].pop()
             del open_[depth:]
 
-        def nearest(tags: tuple[str, ...], within: tuple[str, ...]) -> int:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth][0] in tags:
-                    return depth
-                if open_[depth][0] in within:
-                    break
-            return 0
+        def nearest(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> int:
+            """The innermost open element of ``tags`` that isn't outside of one of ``within``; 0 if there is none."""
+            last = lambda names: max((places[t][-1] for t in names if places[t]), default=0)
+            depth = last(tags)
+            return depth if depth > last(within) else 0
 
         def add(text: str) -> None:
             nonlocal linked
@@ -122,28 +126,30 @@ class Tree:
             at = found.end()
             if found["open"]:
                 tag = found["open"].lower()
-                if tag in EMPTY:
-                    if tag in ("br", "hr"):
+                if tag in EMPTY and tag != "hr":
+                    if tag == "br":
                         pieces.append(" ")
                     continue
                 if tag in RAW:
                     end = re.compile(f"</{tag}", re.I).search(html, at)
                     at = end.start() if end else len(html)
+                block = not skipped and (tag in BLOCKS or tag == "hr")
                 if tag in SIBLINGS:
                     group = tuple(t for t, k in SIBLINGS.items() if k == SIBLINGS[tag])
                     if depth := nearest(group, ("ul", "ol", "dl", "table", "select")):
                         close(depth)
-                elif tag not in INLINE and tag not in SKIPPED and (depth := nearest(("p",), ("td", "th", "li", "div", "article", "section", "button", "object"))):
+                elif block and (depth := nearest(("p",), ("td", "th", "li", "div", "article", "section", "button", "object"))):
                     close(depth)
+                if block:
+                    end_block()
+                if tag == "hr":
+                    continue
                 skipped += tag in SKIPPED
                 links += tag == "a"
-                if tag in INLINE or tag in SKIPPED:
-                    open_.append((tag, open_[-1][1]))
-                else:
-                    end_block()
-                    open_.append((tag, self.element(open_[-1][1], tag, found["rest"])))
+                places[tag].append(len(open_))
+                open_.append((tag, self.element(open_[-1][1], tag, found["rest"]) if block else open_[-1][1], block))
             elif found["close"]:
-                if depth := nearest((found["close"].lower(),), ()):
+                if depth := nearest((found["close"].lower(),)):
                     close(depth)
         add(html[at:])
         close(1)
@@ -171,7 +177,7 @@ def marginals(parent: np.ndarray, depth: np.ndarray, own: np.ndarray, pair: np.n
     ``own`` holds each element's potentials, ``pair`` those of [parent's state, child's state]; both are logarithms.
     """
     up, down, message = own.copy(), np.zeros_like(own), np.zeros_like(own)
-    levels = [np.flatnonzero(depth == d) for d in range(1, int(depth.max(initial=0)) + 1)]
+    levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])[1:]
     for level in reversed(levels):
         message[level] = _either(up[level][:, None, :] + pair)
         np.add.at(up, parent[level], message[level])

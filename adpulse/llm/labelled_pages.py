@@ -26,4 +26,11 @@ PAGES = [text.replace("%W", W).replace("%L", L).replace("%N", N).replace("%M", L
     "<body keep><h1>%N</h1><p>%L</p><p>%L</p><p>%W</p>",
     "<body><div class=menu><a href=1>%N</a> <a href=2>%N</a></div><div keep><p>%L</p><p>%L</p><p>%W</p></div><div class=promo><p>%L</p></div><div class=disclaimer>%L</div>",
     "<body><nav><ul>%M</ul></nav><div class=sidebar><p>%L</p><p>%W</p></div><article keep><h1>%N</h1><ul><li>%N</li><li>%W</li><li><a href=1>%N</a></li></ul><p>%W</p></article><div class=popup><p>%W</p></div><footer>%W</footer>",
+    "<body><div class=top><a href=1>%N</a><a href=2>%N</a></div><div class=cols><div class=left><a href=3>%N</a><a href=4>%N</a></div><div class=mid keep><h1>%N</h1><p>%L</p><p>%W</p></div></div><div class=bottom><a href=5>%N</a></div>",
+    "<body><header><a href=1>%N</a></header><main><h1 keep>%N</h1><div class=story keep><p>%L</p><figure><figcaption>%W</figcaption></figure><p>%W</p></div><div class=related><h3>%N</h3><ul>%M</ul></div></main><footer><p>%W</p></footer>",
+    "<body><div role=navigation><ul>%M</ul></div><div role=main keep><h1>%N</h1><h2>%N</h2><p>%W</p><dl><dt>%N</dt><dd>%W</dd></dl></div><div role=complementary class=widget><p>%W</p></div>",
+    "<body><table><tr><td class=menu><ul>%M</ul></td><td class=text keep><h1>%N</h1><p>%W</p><p>%L</p></td><td class=ads><p>%W</p></td></tr></table>",
+    "<body keep><h2>%N</h2><p>%W</p><pre>%L</pre><ol><li>%W</li><li>%W</li></ol>",
+    "<body><div class=alert><p>%W</p></div><section class=content keep><p>%W</p><p>%W</p><blockquote><p>%L</p></blockquote></section><section class=replies><p>%W</p><p>%L</p></section><div class=social><a href=1>%N</a></div>",
+    "<body><form><p>%N</p></form><div class=entry keep><h1>%N</h1><p>%L</p></div><form class=reply><p>%W</p><label>%N</label></form>",
 ]]

@@ -1,11 +1,13 @@
 """Main text of pages: exact sums of the tree model, held-out layouts, and odd markup. All pages are made up for the tests."""
 
+import time
 from itertools import product
 
 import numpy as np
 import pytest
 
-from adpulse.llm.html_extraction import extract_main_text, extract_texts, fit_content_model, marginals
+from adpulse.llm.html_extraction import Tree, extract_main_text, extract_texts, fit_content_model, marginals
+from adpulse.llm.labelled_pages import PAGES
 
 
 def test_marginals_equal_sums_over_all_states():
@@ -48,6 +50,38 @@ def test_unseen_layouts(model, name):
     assert extract_texts([html], model) == [want]
 
 
+@pytest.mark.parametrize("inside", [
+    "<svg viewBox='0 0 1 1'><g><text>AXIS</text><path d='M0'/></g></svg>", "<picture><source srcset=a><img src=b></picture>", "<my-icon name=x></my-icon>",
+    "<button><div>Go</div></button>", "<math><mrow><mi>x</mi></mrow></math>"])
+def test_pictures_leave_a_sentence_whole(model, inside):
+    page = f"<article><p>Before {inside} after.</p><p>Some more text is here.</p></article>"
+    assert extract_texts([page], model) == ["Before after.\nSome more text is here."]
+
+
+def test_text_in_unknown_elements_and_rules_between_blocks(model):
+    page = "<article><p>The <ruby>word<rp>(</rp><rt>said</rt><rp>)</rp></ruby> of <my-name>Ann</my-name>.</p><div>One<hr>two</div></article>"
+    assert extract_texts([page], model) == ["The word(said) of Ann.\nOne\ntwo"]
+
+
+def test_unclosed_elements_take_time_in_proportion(model):
+    start = time.perf_counter()
+    for page in ("<b>x</i>" * 100_000, "<div>x</p>" * 30_000, "<svg>" * 100_000 + "</div>" * 100_000):
+        extract_texts([page], model)
+    assert time.perf_counter() - start < 60
+
+
+def test_layouts_kept_out_of_training():
+    """Each labelled page is judged by a model of the others."""
+    right = total = 0
+    for i, page in enumerate(PAGES):
+        tree = Tree()
+        tree.read(page)
+        content = fit_content_model([*PAGES[:i], *PAGES[i + 1 :]]).content(tree)[tree.owner] > 0.5
+        right += (content == np.array(tree.labels)[tree.owner]).sum()
+        total += len(content)
+    assert right / total > 0.85, right / total
+
+
 def test_odd_rows(spark, model):
     long = "<article>" + "<p>Word &lt;b&gt; word.</p>" * 20_000 + "</article>"
     broken = "<div" * 2000 + "<p x='" + "</b></p></article>" * 100 + "<![if"
