@@ -57,18 +57,18 @@ class PieceCoder(dict):
     def split(self, word: str) -> list[int]:
         """The split with the greatest sum of scores; of equal ones the one with the longest last piece."""
         best, last = [0.0, *[-inf] * len(word)], [-1] * (len(word) + 1)
-        strange = [i for i, c in enumerate(word, 1) if c not in self.single]
+        strange = [i for i, c in enumerate(word, 1) if c not in self.single][::-1]
 
         def settle(before: int) -> None:
             """Try the unknown characters that end before a position as pieces of their own."""
-            while strange and strange[0] < before:
-                end = strange.pop(0)
+            while strange and strange[-1] < before:
+                end = strange.pop()
                 if best[end - 1] + self.unknown > best[end]:
                     best[end], last[end] = best[end - 1] + self.unknown, -1
 
         for end, (length, score, piece) in self.automaton.iter(word):
             end += 1
-            if strange and strange[0] < end:
+            if strange and strange[-1] < end:
                 settle(end)
             score += best[end - length]
             if score > best[end]:

@@ -7,7 +7,7 @@ hashed and counted over the whole corpus by distinct repository and owner.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.session import materialise
@@ -66,9 +66,14 @@ def _spans(found: DataFrame) -> DataFrame:
     ends = every.withColumn("end", F.expr("sum(gap + length) over (partition by row_id, rank order by i)"))
     loose = F.col("kind") == LOOSE[0]
     mixed = F.col("secret").rlike("[A-Za-z]") & F.col("secret").rlike("[0-9].*[0-9].*[0-9]")
-    return ends.where((F.char_length("secret") >= F.col("least")) & (~loose | mixed)).select(
+    spans = ends.where((F.char_length("secret") >= F.col("least")) & (~loose | mixed)).select(
         "row_id", "owner", "repository", "rank", "kind", (F.col("end") - F.col("length")).alias("start"), "end",
         F.xxhash64("secret").alias("secret_hash"))
+    # A span is clear of known forms if the ones that begin up to its start have ended there, and the next begins at its end or later.
+    known, of_text = F.col("kind") != LOOSE[0], Window.partitionBy("row_id")
+    reached = F.max(F.when(known, F.col("end"))).over(of_text.orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(known, F.col("start"))).over(of_text.orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, 0))
+    return spans.withColumn("clear", F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True)))
 
 
 def _ownership(spans: DataFrame) -> DataFrame:
@@ -99,10 +104,10 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     spans = materialise(_spans(found), "secret-spans")
     judged = spans.join(_ownership(spans), "secret_hash")
     per_doc = judged.groupBy("row_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "live"))).alias("every"))
+        F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "live", "clear"))).alias("every"))
     known = per_doc.withColumn("base", F.expr(f"filter(every, s -> s.kind != '{LOOSE[0]}')"))
     kept = known.withColumn("every", F.expr(
-        f"filter(every, s -> s.kind != '{LOOSE[0]}' or (s.live and not exists(base, b -> b.start < s.end and s.start < b.end)))"))
+        f"filter(every, s -> s.kind != '{LOOSE[0]}' or (s.live and s.clear))"))
     counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k, *_ in PATTERNS]
     listed = kept.select(
         "row_id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("every")).alias("spans"),

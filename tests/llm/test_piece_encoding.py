@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -52,3 +53,10 @@ def test_round_trip(spark, model_file):
     assert all(r.text == (TEXTS[r.doc_id] or "") and r.n_tokens == len(r.ids) for r in decoded)
     empty = spark.createDataFrame([], docs.schema)
     assert decode_ids(encode_texts(empty, model_file), model_file).count() == 0
+
+
+def test_long_runs_of_unknown_characters_take_time_in_proportion(model_file):
+    coder, text = PieceCoder(read_pieces(model_file)), "\U000130B8" * 400_000
+    start = time.perf_counter()
+    assert len(coder.encode(text)) == 4 * (4 * len(text) + 1)
+    assert time.perf_counter() - start < 10
