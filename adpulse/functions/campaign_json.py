@@ -58,20 +58,31 @@ def _only_object(objects: Column) -> Column:
     return F.when(F.size(objects) == 2, objects.getItem(0))
 
 
+#: The last top-level field of a name, up to its value, if no object or array stands before it.
+FIELD = r"""^\s*\{(?:[^"{}\[\]]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*"%s"\s*:\s*"""
+
+
 def _string_field(parsed: Column, text: Column, name: str) -> Column:
-    """A text field of the parsed struct, with non-string JSON tokens nulled.
+    """A text field of the parsed struct: strings and, as written, numbers; other JSON values are null.
 
-    from_json renders any token as text for a string field. Numbers are wanted
-    that way, but booleans, objects and arrays are not. Those render as
-    true/false or start with a brace or bracket; only for such rare values is
-    the token type confirmed on a variant parse of the message.
+    from_json renders any value as text for a string field. Booleans, objects and arrays
+    then read true or false, or begin with a brace or bracket; only for such rare texts the
+    value's type is looked up in a variant parse of the message, or in the message itself
+    if that parse fails, as it does where a key is repeated. Fractions and exponents are
+    rendered anew (1.50 as 1.5), so texts that look like one are read from the message.
     """
     raw = parsed.getField(name)
+    written = F.regexp_extract(text, FIELD % name + r"""(-?[0-9][0-9.eE+-]*|.)""", 1)  # a number, or how another value begins
     suspicious = raw.isin("true", "false") | raw.startswith("{") | raw.startswith("[")
     token_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
     )
-    return F.when(suspicious, F.when(token_type == F.lit("STRING"), raw)).otherwise(raw)
+    is_string = F.coalesce(token_type == F.lit("STRING"), written == F.lit('"'))
+    return (
+        F.when(suspicious, F.when(is_string, raw))
+        .when(raw.rlike("^-?[0-9]+[.]?[0-9]*(E-?[0-9]+)?$") & raw.rlike("[.E]"), F.when(written.rlike("^-?[0-9]"), written).otherwise(raw))
+        .otherwise(raw)
+    )
 
 
 def _fields(parsed: Column, text: Column) -> list[Column]:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from adpulse.functions.campaign_json import parse_campaigns
 from adpulse.operators import fanout
 from adpulse.operators.activity import active_campaigns, arrival_second, stamp_trigger_time
-from adpulse.operators.quality import check_required
+from adpulse.operators.quality import any_null, check_required
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
-from adpulse.schemas import NOTIFICATION_COLUMNS
-from adpulse.session import materialise, new_run_dir
+from adpulse.schemas import CAMPAIGN_FIELDS, NOTIFICATION_COLUMNS
+from adpulse.session import new_run_dir
 from adpulse.sources.tables import read_table, read_topic_table
 from adpulse.sources.topic import TopicSource, publish_notifications, read_topic
 
@@ -92,11 +92,14 @@ def notify_on_arrival(spark: SparkSession, tables_dir: str, quarantine_path: str
     with a null go to ``quarantine_path`` (default: a new folder under the
     checkpoint root) with the names of their null columns.
     """
-    subs = read_table(spark, tables_dir, "subscriptions")
-    rows = materialise(fan_out(campaign_records(spark, tables_dir), subs, arrival_second(F.col("timestamp"))), "notifications-on-arrival")
-    valid, rejected = check_required(rows, NOTIFICATION_COLUMNS)
+    subs, arrival = read_table(spark, tables_dir, "subscriptions"), arrival_second(F.col("timestamp"))
+    live = active_campaigns(campaign_records(spark, tables_dir), arrival)
+    broken, nameless = any_null(CAMPAIGN_FIELDS), F.col("client_id").isNull()
+    # Only what lacks a field is fanned out for the quarantine; the rest is never written.
+    lacking = fan_out(live.where(broken), subs, arrival).unionByName(fan_out(live.where(~broken), subs.where(nameless), arrival))
+    _, rejected = check_required(lacking, NOTIFICATION_COLUMNS)
     rejected.write.parquet(quarantine_path or new_run_dir(spark, "rejected-on-arrival"))
-    return valid.select(*NOTIFICATION_COLUMNS)
+    return fan_out(live.where(~broken), subs.where(~nameless), arrival).select(*NOTIFICATION_COLUMNS)
 
 
 def notification_triggers(

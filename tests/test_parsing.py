@@ -98,3 +98,20 @@ def test_text_after_the_object_rejects_the_record(spark, after, accepted):
     want = "r" if accepted else None
     assert parse_campaigns(df, keep=()).first().restaurant_id == want
     assert df.select(campaign_struct(F.col("value")).alias("c")).first().c.restaurant_id == want
+
+
+@pytest.mark.parametrize("number", ["1.50", "1e2", "-0.0", "1E+3", "12345678901234567890123", "7", "0.10000000000000000000001"])
+def test_numbers_in_text_fields_keep_their_text(spark, number):
+    body = json.dumps(GOOD)[1:-1].replace('"c1"', number)
+    for value in ("{%s}" % body, '{"note": "an \\"adv_campaign_id\\": 9.5, here", %s }' % body):
+        assert parse_one(spark, value) == GOOD | {"adv_campaign_id": number}
+    assert parse_one(spark, json.dumps(GOOD | {"adv_campaign_id": number})) == GOOD | {"adv_campaign_id": number}
+
+
+def test_repeated_keys_leave_odd_looking_texts_alone(spark):
+    """The last of repeated fields counts, whatever its text begins with."""
+    for text in ("{braces} first", "[1]", "true", "1.50", "é" * 20_000 + '\\"' * 20_000, "{" + "\\u0441" * 20_000):
+        value = '{"adv_campaign_content": 1.5, "datetime_created": 1, %s' % json.dumps(GOOD | {"adv_campaign_content": text})[1:]
+        assert parse_one(spark, value) == GOOD | {"adv_campaign_content": text}
+    value = '{"restaurant_id": "x", %s, "restaurant_id": true}' % json.dumps(GOOD)[1:-1]
+    assert parse_one(spark, value)["restaurant_id"] is None
