@@ -105,13 +105,14 @@ def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset",
     Every record yields one row, including those whose value does not parse.
     The parse result passes through a one-row generator: filters on campaign
     fields (null checks, the activity window) cannot be pushed below it, so
-    each value is parsed exactly once instead of once per filter term.
+    each value is parsed exactly once instead of once per filter term. So do the
+    fields, which a join would otherwise work out anew for every row that it makes of a record.
     """
     text = _text(F.col("value"))
     parsed = df.select(
         *keep, F.inline(F.array(F.struct(text.alias("_text"), _objects(text).alias("_c"))))
     )
-    return parsed.select(*keep, *_fields(_only_object(F.col("_c")), F.col("_text")))
+    return parsed.select(*keep, F.inline(F.array(F.struct(*_fields(_only_object(F.col("_c")), F.col("_text"))))))
 
 
 def encode_json(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
