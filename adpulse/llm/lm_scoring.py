@@ -173,27 +173,27 @@ def _ask(words: _Words, buckets: int):
             both = np.concatenate([np.flatnonzero(asked), rare])
             found = pd.DataFrame({"task": bucket[both].astype(np.int64), "code": code, "n": training[both].astype(np.int64)})
             found = found.groupby(["task", "code"], sort=False)["n"].sum().reset_index()
-            task, code, n = (found[c].to_numpy() for c in ("task", "code", "n"))
+            task, code, n = found["task"].to_numpy(np.int32), found["code"].to_numpy(), found["n"].to_numpy(np.int32)
             part = (mix(code) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             parts, at = np.unique(part[order], return_index=True)
-            cut = lambda x: pa.array([y.tobytes() for y in np.split(x[order], at[1:])][: len(parts)], pa.binary())
+            cut = lambda x: pa.array([columns(y) for y in np.split(x[order], at[1:])][: len(parts)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(parts), cut(task), cut(code), cut(n)], ["part", "tasks", "codes", "counts"])
 
     return run
 
 
 def _numbers(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in table[name].to_pylist())])
+    return np.concatenate([np.zeros(0, kind), *(from_columns(x, kind) for x in table[name].to_pylist())])
 
 
 def _answer(group: pa.Table) -> pa.Table:
     """The summed counts for each task that asked, and how many different words follow each word (in ``kinds``, by its number below zero)."""
     of, codes = pd.factorize(_numbers(group, "codes", np.uint64))
-    total = np.bincount(of, _numbers(group, "counts", np.int64), len(codes)).astype(np.int64)
-    task, of = np.divmod(np.unique((_numbers(group, "tasks", np.int64) * len(codes) + of)[total[of] > 0]), max(1, len(codes)))
+    total = np.bincount(of, _numbers(group, "counts", np.int32), len(codes)).astype(np.int64)
+    task, of = np.divmod(np.unique((_numbers(group, "tasks", np.int32).astype(np.int64) * len(codes) + of)[total[of] > 0]), max(1, len(codes)))
     tasks, at = np.unique(task, return_index=True)
-    cut = lambda x: [y.tobytes() for y in np.split(x[of], at[1:])][: len(tasks)]
+    cut = lambda x: [columns(y) for y in np.split(x[of], at[1:])][: len(tasks)]
     before, kinds = np.unique((codes[(total > 0) & (codes < ALONE)] >> np.uint64(32)).astype(np.int64), return_counts=True)
     none = [None] * len(before)
     return pa.table([
