@@ -9,6 +9,9 @@ compared by SHA-256.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +19,15 @@ from adpulse.session import materialise
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-#: Bits of the filter per row, and the bits each row sets.
-BITS_PER_ROW = 16
+#: Bits of a filter per key, and the bits each key sets.
+BITS_PER_KEY = 16
 HASHES = 2
 
-#: The repeated bits are broadcast while the rows number at most this many; the
-#: filter then holds no more than 4 bytes a row, 64 MB in all. Larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 16_000_000
+#: A filter is a table of bitmaps; all bits of a key lie in one of them, so a lookup is one join.
+BITMAP_BITS = 32_768
+#: Filters are broadcast and hold at most this many bitmaps (128 MB). Beyond 67 million keys they
+#: get fuller instead of larger: more rows without a copy are then compared, with the same result.
+MAX_BITMAPS = 32_768
 
 
 def text_digest(text: Column) -> Column:
@@ -30,44 +35,53 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
 
 
-def _slot(key: str, number: int, bits: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key), F.lit(number)), F.lit(bits))
+def _bitmaps(n_keys: int) -> int:
+    return min(MAX_BITMAPS, n_keys * BITS_PER_KEY // BITMAP_BITS + 1)
+
+
+def _place(key: str, bitmaps: int) -> tuple[Column, list[Column]]:
+    """The bitmap of a key and its bits there."""
+    return F.pmod(F.xxhash64(key), F.lit(bitmaps)), [F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(BITMAP_BITS)) for i in range(HASHES)]
+
+
+def build_filter(keys: DataFrame, key: str, bitmaps: int, setters: int) -> DataFrame:
+    """The bits that at least ``setters`` rows set, as ``bitmap, bits``.
+
+    Counting the setters of a bit is combined before the shuffle, so a key held
+    by a third of all rows costs no task more than another.
+    """
+    bitmap, bits = _place(key, bitmaps)
+    return (
+        keys.select(bitmap.alias("bitmap"), F.explode(F.array(*bits)).alias("bit"))
+        .groupBy("bitmap", "bit").count().where(F.col("count") >= setters)
+        .repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    )
+
+
+def look_up(rows: DataFrame, key: str, bitmaps: int, bits_set: DataFrame) -> DataFrame:
+    """Return ``row`` (all columns of ``rows``) and ``possible_copy``: whether the filter holds all bits of its ``key``. No row moves."""
+    bitmap, bits = _place(key, bitmaps)
+    byte = lambda bit: F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = [F.getbit(byte(bit), (bit % 8).cast("int")) == 1 for bit in bits]
+    placed = rows.select(F.struct("*").alias("row"), bitmap.alias("bitmap"), F.col(key))
+    marked = placed.join(F.broadcast(bits_set), "bitmap", "left")
+    return marked.select("row", F.coalesce(reduce(and_, found), F.lit(False)).alias("possible_copy"))
 
 
 def mark_possible_copies(rows: DataFrame, key: str) -> DataFrame:
     """Add ``possible_copy``: false only where no other row has this ``key``.
 
-    First pass: every row sets ``HASHES`` bits of an array of ``BITS_PER_ROW``
-    bits per row; counting the setters of a bit is combined before the shuffle,
-    so a key held by a third of all rows costs no task more than another.
-    Second pass: rows look up their bits, packed 64 to a word.
+    First pass: every row sets its bits, and those set more than once are kept.
+    Second pass: rows look up their bits.
     """
-    total = rows.count()
-    bits = max(1, total) * BITS_PER_ROW
-    repeated = (
-        rows.select(F.explode(F.array(*[_slot(key, i, bits) for i in range(HASHES)])).alias("slot"))
-        .groupBy("slot").count().where("count > 1")
-        .groupBy(F.expr("slot div 64").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("mask"))
-    )
-    repeated = materialise(repeated, "repeated-bits")
-    marked = rows
-    for i in range(HASHES):
-        words = repeated.select(F.col("word").alias(f"word_{i}"), F.col("mask").alias(f"mask_{i}"))
-        if total <= MAX_BROADCAST_ROWS:
-            words = F.broadcast(words)
-        marked = marked.withColumn(f"slot_{i}", _slot(key, i, bits)).withColumn(f"word_{i}", F.expr(f"slot_{i} div 64"))
-        marked = marked.join(words, f"word_{i}", "left")
-    hit = [F.expr(f"coalesce(mask_{i} & shiftleft(1L, cast(slot_{i} % 64 as int)), 0L) != 0") for i in range(HASHES)]
-    found = hit[0]
-    for h in hit[1:]:
-        found = found & h
-    return marked.select(*rows.columns, found.alias("possible_copy"))
-
-
-def _rank(n_chars: str, doc_id: str) -> Column:
+    bitmaps = _bitmaps(rows.count())
+    repeated = materialise(build_filter(rows, key, bitmaps, setters=2), "repeated-bits")
+    return look_up(rows, key, bitmaps, repeated).select("row.*", "possible_copy")
+
+
+def _rank(n_chars: Column, doc_id: Column) -> Column:
     """Least for the row that stays: most code points, then smallest id, nulls last."""
-    return F.struct((-F.col(n_chars)).alias("a"), F.col(doc_id).isNull().alias("b"), F.col(doc_id).alias("c"))
+    return F.struct((-n_chars).alias("a"), doc_id.isNull().alias("b"), doc_id.alias("c"))
 
 
 def report_exact_copies(docs: DataFrame) -> DataFrame:
@@ -89,7 +103,7 @@ def report_exact_copies(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     groups = (
         marked.where("possible_copy").groupBy("text_sha256")
-        .agg(F.min(_rank("n_chars", "doc_id")).alias("first"), F.count(F.lit(1)).alias("group_size"))
+        .agg(F.min(_rank(F.col("n_chars"), F.col("doc_id"))).alias("first"), F.count(F.lit(1)).alias("group_size"))
         .select("text_sha256", F.col("first.c").alias("keep_id"), "group_size")
     )
     several = marked.where("possible_copy").select("doc_id", "text_sha256").join(groups, "text_sha256")
@@ -100,17 +114,22 @@ def report_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, chosen as in :func:`report_exact_copies`.
 
-    Works on whole rows, so repeated rows are dropped too and columns of any
-    name are carried along. Groups are combined before the shuffle: a group
-    sends one row per task, whatever its size.
+    Repeated rows are dropped too, and columns of any name are carried along.
+    The digests alone tell which texts are repeated, and a filter of those goes
+    to the rows: a row without a copy stays where it is read, and only the rest
+    is shuffled. Groups are combined before that: a group sends one row per
+    task, whatever its size.
     """
-    keyed = docs.select(
-        F.struct("*").alias("row"), text_digest(F.col("text")).alias("text_sha256"),
-        F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"), F.col("doc_id").alias("doc_id"))
-    marked = mark_possible_copies(keyed.select("text_sha256", "row", "n_chars", "doc_id"), "text_sha256")
-    alone = marked.where(~F.col("possible_copy")).select("row.*")
+    digests = materialise(docs.select(text_digest(F.col("text")).alias("text_sha256")), "text-digests")
+    repeated = materialise(
+        mark_possible_copies(digests, "text_sha256").where("possible_copy").groupBy("text_sha256").count().where("count > 1"), "repeated-texts")
+    bitmaps = _bitmaps(repeated.count())
+    bits_set = materialise(build_filter(repeated, "text_sha256", bitmaps, setters=1), "repeated-bits")
+    marked = look_up(docs.select(F.struct("*").alias("doc"), text_digest(F.col("text")).alias("text_sha256")), "text_sha256", bitmaps, bits_set)
+    alone = marked.where(~F.col("possible_copy")).select("row.doc.*")
+    rank = _rank(F.coalesce(F.char_length("row.doc.text"), F.lit(0)), F.col("row.doc.doc_id"))
     first = (
-        marked.where("possible_copy").groupBy("text_sha256")
-        .agg(F.min_by("row", _rank("n_chars", "doc_id")).alias("row")).select("row.*")
+        marked.where("possible_copy").groupBy("row.text_sha256")
+        .agg(F.min_by("row.doc", rank).alias("doc")).select("doc.*")
     )
     return alone.unionByName(first)
