@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ FILE_COLUMNS = "part int, block int, n_ids long, doc_ids array<long>, lengths ar
 
 MARK = "\x01"
 WORDS_AT_ONCE = 64
-REMEMBERED_WORDS = 400_000
+#: A process remembers the ids of this many words, about 50 bytes each.
+REMEMBERED_WORDS = 2_000_000
 
 
 class WordTokenizer:
@@ -48,62 +50,65 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.length, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(4096, np.uint32), 0
-        self.start = np.zeros(1024, np.int64)
+        """Start with no words; ``hashes`` stays sorted, and word i has ``length[i]`` ids from ``start[i]`` on."""
+        self.hashes, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(4096, np.uint32), 0
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> Iterator[np.ndarray]:
-        """Ids of each word; many words are encoded as one text with marks between them."""
+    def _words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of some words after the other and how many each has; many words are encoded as one text with marks between them."""
         for i in range(0, len(words), WORDS_AT_ONCE):
             some = words[i : i + WORDS_AT_ONCE]
             ids = np.array(self._encode([f" {MARK} ".join(some)])[0], np.uint32)
-            cuts = np.flatnonzero(ids == self.mark[0])
+            is_mark = ids == self.mark[0]
+            cuts = np.flatnonzero(is_mark)
             if len(cuts) == len(some) - 1:
-                yield from (x[j > 0 :] for j, x in enumerate(np.split(ids, cuts)))
+                yield ids[~is_mark], np.diff(cuts, prepend=-1, append=len(ids)) - 1
             else:  # a word holds the mark
-                yield from (np.array(x, np.uint32) for x in self._encode(some))
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = list(self._words(words))
-        first, lengths = len(self.slots), np.array([len(x) for x in found])
-        total = int(lengths.sum())
-        while first + len(found) > len(self.length):
-            self.length, self.start = (np.concatenate([x, np.zeros_like(x)]) for x in (self.length, self.start))
-        while self.used + total > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.length[first : first + len(found)] = lengths
-        self.start[first : first + len(found)] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used : self.used + total] = np.concatenate(found)
-        self.used += total
-        self.slots.update(zip(hashes, range(first, first + len(found))))
+                each = self._encode(some)
+                yield np.array([x for ids in each for x in ids], np.uint32), np.array([len(ids) for ids in each])
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, lengths = map(np.concatenate, zip(*self._words(words)))
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(ids), len(self.ids) // 2), np.uint32)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.start = np.insert(self.start, at, self.used + np.cumsum(lengths) - lengths)
+        self.length = np.insert(self.length, at, lengths)
+        self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``END_ID``, and the number of ids of each text."""
         words = hash_words(texts, lower=False)
         hashes, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.slots) + len(hashes) > REMEMBERED_WORDS:
+        if len(self.hashes) + len(hashes) > REMEMBERED_WORDS:
             self._forget()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.slots]
-        if new:
-            data = words.data.tobytes()
-            at = first[new]
-            self._learn([hashes[i] for i in new], [data[a:b].decode() for a, b in zip(words.begin[at].tolist(), words.end[at].tolist())])
-        slot = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[of]
-        lengths = self.length[slot]
+        new = np.flatnonzero(np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes))
+        if len(new):
+            data, at = words.data.tobytes(), first[new]
+            self._learn(hashes[new], [data[a:b].decode() for a, b in zip(words.begin[at].tolist(), words.end[at].tolist())])
+        slot = np.searchsorted(self.hashes, hashes)[of]
+        lengths = self.length[slot].astype(np.int64)
         ends = np.cumsum(lengths)
         at = np.repeat(self.start[slot] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
         text_ends = np.concatenate(([0], ends))[words.starts]
         return np.insert(self.ids[at], text_ends[1:], END_ID), np.diff(text_ends) + 1
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per process, so that tasks build on the words of those before them."""
+    return WordTokenizer(definition)
+
+
 def _write_blocks(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId(), 0
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _word_tokenizer(definition)
         docs, lengths, ids, held = [], [], [], 0
 
         def full() -> pa.RecordBatch:
