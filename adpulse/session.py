@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,12 +57,43 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
+#: The tables written in each open block of :func:`intermediate_tables`, innermost last.
+_written: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
+
+
+def _write_once(df: DataFrame, job: str, block: list[str] | None) -> DataFrame:
+    path = new_run_dir(df.sparkSession, job)
+    if block is not None:
+        block.append(path)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialise(df: DataFrame, job: str) -> DataFrame:
     """Write a frame once below the checkpoint root and return it read back.
 
     Later steps then start from the written files: the lineage is cut, nothing
-    upstream runs twice, and a lost executor costs only its own tasks.
+    upstream runs twice, and a lost executor costs only its own tasks. The files
+    stay until the block of :func:`intermediate_tables` around the call ends, if there is one.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    blocks = _written.get()
+    return _write_once(df, job, blocks[-1] if blocks else None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete what :func:`materialise` writes within the block when the block ends, also after an error.
+
+    Frames that read those tables can't be used afterwards. The block's value
+    works like ``materialise``, but its tables outlive the block: they belong to
+    the block around it, or to the caller if there is none.
+    """
+    outer, mine = _written.get(), []
+    token = _written.set((*outer, mine))
+    try:
+        yield lambda df, job: _write_once(df, job, outer[-1] if outer else None)
+    finally:
+        _written.reset(token)
+        for folder in mine:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
