@@ -3,7 +3,8 @@
 An item is cut into passages, and a passage with room for k edited words into
 k + 1 pieces: however the edits fall, one piece is left whole. Texts are searched
 for exact pieces, and around each hit the whole passage is compared by Myers'
-bit-parallel edit distance, with words as symbols.
+bit-parallel edit distance, with words as symbols. Items too short for a piece
+stand in many innocent sentences, so they are only found as whole texts.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ class Passages:
         self.item_ids = items.column(0).to_numpy()
         hashes, starts = all_hashes(items.column(1), lower=True, between=IS_MARK)
         words, item, length, piece, passage, offset = [], [], [], [np.zeros(0, np.uint64)], [], []
+        self.short: dict[bytes, list[int]] = {}
         for i in range(len(items)):
             every = hashes[starts[i] : starts[i + 1]]
             if len(every) < PIECE:
+                if len(every):
+                    self.short.setdefault(every.tobytes(), []).append(i)
                 continue
             for part in np.array_split(every, max(1, len(every) // PASSAGE)):
                 pieces = len(part) // PIECE
@@ -94,6 +98,11 @@ class Passages:
         found = distance <= edits
         text, item, distance = text[found], self.item[passage[found]], distance[found]
         begin = np.maximum(begin[found] - starts[text], 0)
+        if self.short:
+            whole = np.array([(t, i) for t in np.flatnonzero(np.diff(starts) < PIECE).tolist()
+                              for i in self.short.get(hashes[starts[t] : starts[t + 1]].tobytes(), [])], np.int64).reshape(-1, 2)
+            text, item = np.append(text, whole[:, 0]), np.append(item, whole[:, 1])
+            distance, begin = (np.append(x, np.zeros(len(whole), np.int64)) for x in (distance, begin))
         order = np.lexsort((begin, distance, item, text))
         return text[order], item[order], distance[order], begin[order]
 
@@ -114,7 +123,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` (``doc_id, text``) and item of ``benchmark`` (``item_id, text``) that
     it contains a passage of: the least number of edited words, and where that
     passage begins. Case and ASCII punctuation are ignored. Null texts contain
-    nothing, and items of fewer than five words are too common to be looked for.
+    nothing. An item of fewer than five words is found in texts that consist of
+    just these words; one without words is found nowhere.
     """
     found = None
     for passages in _blocks(benchmark):

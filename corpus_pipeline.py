@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm import decontamination, exact_dedup, near_dedup, piece_encoding, quality
-from adpulse.session import materialise
+from adpulse.session import intermediate_tables
 from adpulse.sources.tables import read_table
 
 
@@ -50,8 +50,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+    """Apply all stages to the ``documents`` table; only the table of the last one is left behind."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
-    return docs
+    last_name, last_stage = STAGES[-1]
+    with intermediate_tables(spark) as write_result:
+        for name, stage in STAGES[:-1]:
+            with intermediate_tables(spark) as write_stage:
+                docs = write_stage(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
+        return write_result(last_stage(spark, docs, tables_dir), f"corpus-{last_name}")

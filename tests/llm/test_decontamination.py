@@ -65,6 +65,15 @@ def test_edited_items_are_found(spark, monkeypatch):
     assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.collect() if r.doc_id not in {d for d, _ in want})
 
 
+def test_short_items_are_found_as_whole_texts(spark):
+    texts = ["Of the", "of the king", "OF, the!", "the of", "", None, "of the", "a long text of the kind that holds these words"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(6, "of the", "x")], DOCS)
+    benchmark = spark.createDataFrame([(1, "of the", "y"), (2, "of  The?", "y"), (3, "", "y"), (4, "...", "y")], ITEMS)
+    found = sorted((r.doc_id, r.item_id, r.distance, r.first_word) for r in find_benchmark_items(docs, benchmark).collect())
+    assert found == sorted((d, i, 0, 0) for d in (0, 2, 6, 6) for i in (1, 2))
+    assert [r.doc_id for r in drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 3, 4, 5, 7]
+
+
 def test_empty_tables(spark):
     docs, benchmark, _, rows = made_up(spark)
     assert find_benchmark_items(spark.createDataFrame([], DOCS), benchmark).count() == 0
