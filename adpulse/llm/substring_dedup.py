@@ -27,6 +27,9 @@ WINDOW = 35
 #: The longest blocks of which every window contains a whole one.
 BLOCK = (WINDOW + 1) // 2
 
+#: A bucket of hashes is compared in one task; it gets those of at most this many bytes of text, on average.
+BUCKET_BYTES = 128_000_000
+
 #: What a batch of texts asks a bucket of hashes: hashes seen once, hashes seen more often, and the
 #: references among the first with their text and place. ``found`` are references that the batch settled itself.
 ASK = "bucket long, once binary, many binary, hashes binary, texts binary, places binary, found_texts binary, found_places binary"
@@ -107,8 +110,10 @@ def _by_text(group: pa.Table) -> pa.Table:
 
 
 def _buckets(docs: DataFrame) -> int:
-    """Logarithm of the number of buckets: several for each shuffle partition, which the cluster sizes for its input."""
-    return (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    """Logarithm of the number of buckets: several for each shuffle partition, and more if the texts would overfill them."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (max(4 * partitions, size // BUCKET_BYTES + 1) - 1).bit_length()
 
 
 def _meet(asks: DataFrame, kind: type, log_buckets: int) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from adpulse.llm import substring_dedup
 from adpulse.llm.substring_dedup import WINDOW, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, places string"
@@ -42,6 +43,18 @@ def test_removed_words_equal_plain_count(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(plain(rows), key=str)
 
 
+def test_buckets_grow_in_number_with_the_texts(spark, monkeypatch):
+    rows = made_up()
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    few = substring_dedup._buckets(docs)
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 500)
+    many = substring_dedup._buckets(docs)
+    size = sum(len((r[1] or "").encode()) for r in rows)
+    assert size / 2**many <= 500 and many > few == substring_dedup._buckets(docs.limit(0))
+    got = remove_repeated_passages(docs).drop("kept_text")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(plain(rows), key=str)
+
+
 def test_kept_text_has_the_kept_words(spark):
     passage = " ".join(f"p{i}" for i in range(40))
     docs = spark.createDataFrame([(1, f"a b {passage} c", ""), (2, f"{passage} d", "")], SCHEMA)
