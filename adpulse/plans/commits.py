@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.campaign_json import parse_campaigns
@@ -13,8 +13,8 @@ from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
 from adpulse.schemas import CAMPAIGN_FIELDS, NOTIFICATION_COLUMNS
 from adpulse.sources.tables import read_table, read_topic_table
 
-# Offsets per block when placing records into batches (see batch_records).
-OFFSET_BLOCK = 1 << 20
+# Ratio of neighbouring block sizes when placing records into batches (see batch_records).
+BLOCK_STEP = 8
 
 
 def commit_log_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,30 +66,44 @@ def unprocessed_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def batch_records(records: DataFrame, batches: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+def batch_blocks(batches: DataFrame) -> DataFrame:
+    """Each batch with every offset block (``_size``, ``_blk``) that it touches.
+
+    Blocks grow with the batches: a batch uses blocks of the smallest power of
+    ``BLOCK_STEP`` that is at least its length. So it touches two at most, and a block
+    meets only batches of about its own size, however many the log holds.
+    """
+    length = F.col("end_offset") - F.col("start_offset")
+    sized = batches.where(length > 0).withColumn("_size", _block_size(length))
+    blocks = F.sequence(_block("start_offset"), _block("(end_offset - 1)"))
+    return sized.select("batch_id", "topic", "partition", "start_offset", "end_offset", "_size", F.explode(blocks).alias("_blk"))
+
+
+def batch_records(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Attach to each record the batch whose [start_offset, end_offset) holds its offset.
 
-    The range condition is turned into an equi-join on (topic, partition, offset
-    block): a batch is repeated once per block it spans, so each join key holds
-    at most ``block`` records and the few batches touching that block.
+    The range condition is turned into an equi-join on offset blocks; a record is looked
+    up once for each block size in use.
     """
-    b = F.lit(block)
-    spans = batches.where(F.col("end_offset") > F.col("start_offset")).select(
-        "batch_id",
-        "topic",
-        "partition",
-        "start_offset",
-        "end_offset",
-        F.explode(F.sequence(F.floor(F.col("start_offset") / b), F.floor((F.col("end_offset") - 1) / b))).alias("_blk"),
-    )
-    recs = records.withColumn("_blk", F.floor(F.col("offset") / b))
+    spans = batch_blocks(batches)
+    sizes = [F.lit(r[0]).cast("long") for r in spans.select("_size").distinct().collect()]
+    recs = records.withColumn("_size", F.explode(F.array(*sizes).cast("array<bigint>"))).withColumn("_blk", _block("offset"))
     return (
-        recs.join(spans, ["topic", "partition", "_blk"])
+        recs.join(spans, ["topic", "partition", "_size", "_blk"])
         .where((F.col("start_offset") <= F.col("offset")) & (F.col("offset") < F.col("end_offset")))
-        .drop("_blk", "start_offset", "end_offset")
+        .drop("_size", "_blk", "start_offset", "end_offset")
     )
 
 
+def _block_size(length: Column) -> Column:
+    sizes = [BLOCK_STEP**n for n in range(1, 63) if BLOCK_STEP**n < 1 << 63]
+    return F.coalesce(*[F.when(length <= s, F.lit(s).cast("long")) for s in sizes], F.lit((1 << 63) - 1))
+
+
+def _block(offset: str) -> Column:
+    return F.expr(f"{offset} div _size")
+
+
 def notifications_per_batch(spark: SparkSession, tables_dir: str, as_of: int = notify.DEFAULT_AS_OF) -> DataFrame:
     """Per committed batch: records read, notifications produced at ``as_of``, commit time.
 

@@ -364,3 +364,16 @@ def test_recommend_property(spark):
         assert _recommend(spark, rows, k, hot_audience, 2) == _recommend_brute_force(rows, k)
 
     check()
+
+
+def test_records_meet_few_batches_however_long_the_log(spark):
+    from adpulse.plans.commits import batch_blocks, batch_records
+
+    # Made-up log: 3,000 batches of 5 offsets each, one that spans many of them, and one that is empty.
+    spans = [(i, 5 * i, 5 * i + 5) for i in range(3000)] + [(3000, 7, 9007), (3001, 4, 4)]
+    schema = "batch_id long, topic string, partition int, start_offset long, end_offset long"
+    log = spark.createDataFrame([(b, "t", 0, lo, hi) for b, lo, hi in spans], schema)
+    assert max(r["count"] for r in batch_blocks(log).groupBy("_size", "_blk").count().collect()) <= 3
+    records = spark.createDataFrame([("t", 0, o) for o in range(0, 15100, 7)], "topic string, partition int, offset long")
+    got = sorted((r["offset"], r["batch_id"]) for r in batch_records(records, log).collect())
+    assert got == sorted((o, b) for o in range(0, 15100, 7) for b, lo, hi in spans if lo <= o < hi)
