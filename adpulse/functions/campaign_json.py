@@ -72,6 +72,8 @@ def _string_field(parsed: Column, text: Column, name: str) -> Column:
     rendered anew (1.50 as 1.5), so texts that look like one are read from the message.
     """
     raw = parsed.getField(name)
+    # Cheap tests first: a number begins with a digit or a minus sign, and few such texts hold a point or an E.
+    fraction = (raw >= "-") & (raw < ":") & (raw.contains(".") | raw.contains("E")) & raw.rlike("^-?[0-9]+[.]?[0-9]*(E-?[0-9]+)?$")
     written = F.regexp_extract(text, FIELD % name + r"""(-?[0-9][0-9.eE+-]*|.)""", 1)  # a number, or how another value begins
     suspicious = raw.isin("true", "false") | raw.startswith("{") | raw.startswith("[")
     token_type = F.schema_of_variant(
@@ -80,7 +82,7 @@ def _string_field(parsed: Column, text: Column, name: str) -> Column:
     is_string = F.coalesce(token_type == F.lit("STRING"), written == F.lit('"'))
     return (
         F.when(suspicious, F.when(is_string, raw))
-        .when(raw.rlike("^-?[0-9]+[.]?[0-9]*(E-?[0-9]+)?$") & raw.rlike("[.E]"), F.when(written.rlike("^-?[0-9]"), written).otherwise(raw))
+        .when(fraction, F.when(written.rlike("^-?[0-9]"), written).otherwise(raw))
         .otherwise(raw)
     )
 
@@ -112,7 +114,9 @@ def parse_campaigns(df: DataFrame, keep: Sequence[str] = ("partition", "offset",
     parsed = df.select(
         *keep, F.inline(F.array(F.struct(text.alias("_text"), _objects(text).alias("_c"))))
     )
-    return parsed.select(*keep, F.inline(F.array(F.struct(*_fields(_only_object(F.col("_c")), F.col("_text"))))))
+    # The object is picked out before its fields are read: all in one step would be more code than the JVM compiles.
+    picked = parsed.select(*keep, F.inline(F.array(F.struct("_text", _only_object(F.col("_c")).alias("_c")))))
+    return picked.select(*keep, F.inline(F.array(F.struct(*_fields(F.col("_c"), F.col("_text"))))))
 
 
 def encode_json(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
