@@ -377,3 +377,11 @@ def test_records_meet_few_batches_however_long_the_log(spark):
     records = spark.createDataFrame([("t", 0, o) for o in range(0, 15100, 7)], "topic string, partition int, offset long")
     got = sorted((r["offset"], r["batch_id"]) for r in batch_records(records, log).collect())
     assert got == sorted((o, b) for o in range(0, 15100, 7) for b, lo, hi in spans if lo <= o < hi)
+
+
+def test_keys_with_many_joined_rows_are_split(spark):
+    left = spark.range(40).select(F.col("id").alias("lid"), F.lit("k").alias("key"))
+    right = spark.range(30).select(F.col("id").alias("rid"), F.lit("k").alias("key"))
+    joined = skew_split_join(left, right, "key", ["lid"], ["rid"], bucket_pairs=200)
+    assert "_lk" in joined._jdf.queryExecution().toString()
+    assert joined.distinct().count() == 40 * 30
