@@ -385,3 +385,15 @@ def test_keys_with_many_joined_rows_are_split(spark):
     joined = skew_split_join(left, right, "key", ["lid"], ["rid"], bucket_pairs=200)
     assert "_lk" in joined._jdf.queryExecution().toString()
     assert joined.distinct().count() == 40 * 30
+
+
+def test_digests_never_join_a_restaurants_whole_list(spark):
+    from adpulse.plans.digest import digests
+
+    live = spark.createDataFrame([("r", f"c{i}", "text", 9 - i) for i in range(5)] + [("q", "c", "text", 7)],
+                                 "restaurant_id string, adv_campaign_id string, adv_campaign_content string, adv_campaign_datetime_end long")
+    follows = spark.createDataFrame([("a", "r"), ("a", "r"), ("a", "q"), ("b", "q"), (None, "q")], "client_id string, restaurant_id string")
+    found = digests(live, follows)
+    assert "flatten(" not in found._jdf.queryExecution().toString()
+    got = {r.client_id: (r.restaurants, [c.adv_campaign_id for c in r.campaigns]) for r in found.collect()}
+    assert got == {"a": (2, ["c4", "c3", "c", "c2", "c1", "c0"]), "b": (1, ["c"])}
