@@ -350,6 +350,20 @@ def test_recommend_with_a_restaurant_followed_by_most_clients(spark):
             assert _recommend(spark, rows, 3, hot_audience, piece_size) == want
 
 
+def test_recommendations_need_no_pairs_of_followers(spark):
+    from adpulse.operators.recommend import recommend_items
+
+    # Made-up follows: 3,000 clients of "big", each with one of 50 others, so 4.5 million pairs of clients meet.
+    follows = spark.range(3000).selectExpr("id AS c", "explode(array('big', concat('s', id % 50))) AS r")
+    out = recommend_items(follows, "c", "r", 2)
+    got = {(r.c, r["rank"]): (r.r, r.score) for r in out.collect()}
+    small = sorted(f"s{i}" for i in range(50))
+    want = {(c, n): (r, 60) for c in range(3000) for n, r in enumerate([s for s in small if s != f"s{c % 50}"][:2], 1)}
+    assert got == want
+    plan = out._jdf.queryExecution().toString()
+    assert "item_a" not in plan and "item_b" not in plan  # scores come from marks in lists, not from a join of pairs
+
+
 def test_recommend_property(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
