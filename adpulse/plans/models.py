@@ -27,6 +27,7 @@ from adpulse.operators.learning import (
     smoothed_rate,
 )
 from adpulse.plans.notify import DEFAULT_AS_OF, campaign_records, notify_batch
+from adpulse.session import materialise
 from adpulse.sources.tables import read_table
 
 DAY_SECONDS = 86400
@@ -255,15 +256,17 @@ class RiskModel:
 
 def fit_unsubscribe_model(
     feedback_log: DataFrame, replies: DataFrame, subscriptions: DataFrame, cutoff_share: float = 0.7,
-    evaluate: bool = True,
+    evaluate: bool = True, events: DataFrame | None = None,
 ) -> RiskModel:
     """Learn from the past: features before a cut-off instant, label = an unsubscribe at or after it.
 
     The cut-off is the ``cutoff_share`` quantile of send times. Training pairs
     are those with a notification before it and no unsubscribe yet; with
-    ``evaluate`` a fifth of the clients is held out for the AUC.
+    ``evaluate`` a fifth of the clients is held out for the AUC. ``events`` are the
+    reactions of :func:`reply_events`, if the caller has written them already.
     """
-    events = reply_events(feedback_log, replies)
+    if events is None:
+        events = materialise(reply_events(feedback_log, replies), "reply-events")
     quantile = feedback_log.approxQuantile("trigger_datetime_created", [cutoff_share], 0.001)
     cutoff = int(quantile[0]) if quantile else 0
     pairs = (
@@ -283,6 +286,8 @@ def fit_unsubscribe_model(
         .join(later, ["client_id", "restaurant_id"], "left")
         .na.fill(0.0, ["label"])
     )
+    # Scaling, fitting and evaluating each read the rows.
+    rows = materialise(rows.select("client_id", "label", *RISK_FEATURES), "risk-rows")
     if evaluate:
         test_rows = held_out(F.col("client_id"))
         train, test = rows.where(~test_rows), rows.where(test_rows)
@@ -305,8 +310,8 @@ def unsubscribe_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "feedback_log")
     replies = read_table(spark, tables_dir, "feedback_replies")
     subs = read_table(spark, tables_dir, "subscriptions")
-    fitted = fit_unsubscribe_model(log, replies, subs, evaluate=False)
-    events = reply_events(log, replies)
+    events = materialise(reply_events(log, replies), "reply-events")
+    fitted = fit_unsubscribe_model(log, replies, subs, evaluate=False, events=events)
     sent_last = log.agg(F.max("trigger_datetime_created")).first()[0]
     heard_last = events.agg(F.max("at")).first()[0]
     now = max(int(t) for t in (sent_last, heard_last, 0) if t is not None) + 1

@@ -85,3 +85,12 @@ def test_risk_scores_every_open_subscription(spark, data_root):
     assert scored.where(F.col("unsubscribe_probability").isNull() | (F.col("unsubscribe_probability") < 0)
                         | (F.col("unsubscribe_probability") > 1)).count() == 0
     assert 0 < scored.count() <= pairs.count()
+
+
+def test_unsubscribe_model_reads_the_log_for_reactions_once(spark, data_root, monkeypatch):
+    made = []
+    reactions = models.reply_events
+    monkeypatch.setattr(models, "reply_events", lambda *a: made.append(1) or reactions(*a))
+    scored = models.unsubscribe_risk_model(spark, f"{data_root}/sf0.001")
+    plan = scored._jdf.queryExecution().toString()
+    assert len(made) == 1 and "feedback_id" not in plan  # scoring reads the written reactions and joins no replies again
