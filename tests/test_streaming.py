@@ -231,3 +231,14 @@ def test_every_reply_to_an_unknown_id_is_quarantined(spark):
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, rows[:4]))
     table = tables.read_feedback_table(spark, f"{run}/table")
     assert table.count() == log.count() and table.where(F.col("id") == known).first().feedback == "seen"
+
+
+def test_a_large_backlog_is_read_by_more_tasks_than_cores(spark, tmp_path):
+    from adpulse.sources import topic
+
+    cores = spark.sparkContext.defaultParallelism
+    for name, size in (("a", 700), ("b", 301)):
+        (tmp_path / name).write_bytes(bytes(size))
+    assert topic.read_tasks(spark, str(tmp_path), task_bytes=10) == 101
+    assert topic.read_tasks(spark, f"{tmp_path}/a*", task_bytes=10) == 70
+    assert topic.read_tasks(spark, str(tmp_path)) == topic.read_tasks(spark, f"{tmp_path}/none") == cores
