@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.ngram_trie import Counted, Level
-from adpulse.llm.words import all_hashes, columns, from_columns, mix
+from adpulse.llm.words import all_hashes, mix, packed, unpacked
 from adpulse.session import materialise
 
 #: The end of a text is a token of its own, of this hash.
@@ -150,7 +150,7 @@ def _by_context(words: _Words, buckets: int):
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 mine = order[cuts[b] : cuts[b + 1]]
                 texts, lengths = np.unique(text[mine], return_counts=True)
-                rows.append((b, columns(keys[texts]), held[texts].tobytes(), columns(lengths.astype(np.int32)), *(columns(x[mine]) for x in (second, first, word))))
+                rows.append((b, packed(keys[texts]), held[texts].tobytes(), packed(lengths.astype(np.int32)), *(packed(x[mine]) for x in (second, first, word))))
             names = [c.split()[0] for c in SEQUENCES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows))], names)
 
@@ -177,14 +177,14 @@ def _ask(words: _Words, buckets: int):
             part = (mix(code) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             parts, at = np.unique(part[order], return_index=True)
-            cut = lambda x: pa.array([columns(y) for y in np.split(x[order], at[1:])][: len(parts)], pa.binary())
+            cut = lambda x: pa.array([packed(y) for y in np.split(x[order], at[1:])][: len(parts)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(parts), cut(task), cut(code), cut(n)], ["part", "tasks", "codes", "counts"])
 
     return run
 
 
 def _numbers(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(from_columns(x, kind) for x in table[name].to_pylist())])
+    return np.concatenate([np.zeros(0, kind), *(unpacked(x, kind) for x in table[name].to_pylist())])
 
 
 def _answer(group: pa.Table) -> pa.Table:
@@ -193,7 +193,7 @@ def _answer(group: pa.Table) -> pa.Table:
     total = np.bincount(of, _numbers(group, "counts", np.int32), len(codes)).astype(np.int64)
     task, of = np.divmod(np.unique((_numbers(group, "tasks", np.int32).astype(np.int64) * len(codes) + of)[total[of] > 0]), max(1, len(codes)))
     tasks, at = np.unique(task, return_index=True)
-    cut = lambda x: [columns(y) for y in np.split(x[of], at[1:])][: len(tasks)]
+    cut = lambda x: [packed(y) for y in np.split(x[of], at[1:])][: len(tasks)]
     before, kinds = np.unique((codes[(total > 0) & (codes < ALONE)] >> np.uint64(32)).astype(np.int64), return_counts=True)
     none = [None] * len(before)
     return pa.table([
@@ -209,7 +209,7 @@ def _learn_and_score(words: _Words, followers: np.ndarray, log_ranges: int):
     """The summed log-probabilities of each text's words in these contexts, packed by ranges of texts."""
 
     def run(group: pa.Table, answers: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.concatenate([from_columns(x, kind) for x in group[name].to_pylist()])
+        read = lambda name, kind: np.concatenate([unpacked(x, kind) for x in group[name].to_pylist()])
         keys, lengths = read("text_keys", np.int64), read("lengths", np.int32)
         training = np.repeat(~np.frombuffer(b"".join(group["held_out"].to_pylist()), bool), lengths)
         second, first, word = (read(name, np.uint32) for name in ("second", "first", "word"))

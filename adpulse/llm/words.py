@@ -139,3 +139,16 @@ def columns(numbers: np.ndarray) -> bytes:
 def from_columns(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as in :func:`columns`, compressed by how often each byte occurs.
+
+    Shuffles compress repeats only, and leave the uneven low bytes of word numbers as they are.
+    """
+    data = columns(numbers)
+    return len(data).to_bytes(4, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return from_columns(pa.decompress(memoryview(data)[4:], int.from_bytes(data[:4], "little"), codec="zstd"), kind)

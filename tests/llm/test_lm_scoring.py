@@ -145,3 +145,15 @@ def test_more_groups_change_no_score(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert lm_scoring.score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
+
+
+def test_words_sent_to_their_contexts_take_few_bytes():
+    rng = random.Random(5)
+    ranks = rng.choices(range(20_000), [1 / (k + 1) for k in range(20_000)], k=200_000)  # made up: frequent and rare words as in real texts
+    texts = pa.array([" ".join(f"w{k}" for k in ranks[i : i + 200]) for i in range(0, len(ranks), 200)])
+    found = pa.array(lm_scoring.tokens(texts)[0].view(np.int64)).value_counts()
+    words = lm_scoring._Words(pa.table({"word": found.field(0), "n": found.field(1)}), len(ranks) + len(texts), len(found))
+    batch = pa.record_batch({"text_key": np.arange(len(texts)), "held_out": pa.array([False] * len(texts)), "text": texts})
+    [sent] = lm_scoring._by_context(words, 20)(iter([batch]))
+    stored = sum(len(pa.compress(x, codec="lz4", asbytes=True)) for name in ("second", "first", "word") for x in sent[name].to_pylist())
+    assert stored < 4.6 * len(ranks)
