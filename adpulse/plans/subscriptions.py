@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.campaign_json import utc_day_of_timestamp
 from adpulse.functions.feedback_text import trim_white_space
 from adpulse.operators import subscriptions as subops
-from adpulse.operators.activity import is_active
-from adpulse.operators.fanout import skew_split_join
 from adpulse.operators.quality import any_null, assert_required, assert_unique, duplicate_keys
 from adpulse.plans import notify
 from adpulse.plans.campaign_sql import PARSED_CAMPAIGNS_CTE
@@ -147,18 +145,14 @@ def notify_with_current_subscriptions(
 ) -> DataFrame:
     """Campaigns live at ``as_of`` fanned out to the subscribers each restaurant had
     when each record arrived, per the change feed captured by then."""
-    parsed = notify.campaign_records(spark, tables_dir)
-    clock = F.lit(as_of).cast("long")
-    live = parsed.where(is_active(clock) & ~any_null(CAMPAIGN_FIELDS)).withColumn("trigger_datetime_created", clock)
+    records = notify.campaign_records(spark, tables_dir).where(~any_null(CAMPAIGN_FIELDS))
     versions = subops.subscription_versions(_subs(spark, tables_dir), _changes(spark, tables_dir)).where(
         F.col("client_id").isNotNull()
     )
-    # Popular restaurants' subscription versions are bucketed; the campaign side
-    # is left to adaptive skew-join splitting so the topic is parsed once.
-    joined = skew_split_join(
-        live, versions, "restaurant_id", ("topic", "partition", "offset"), ("id", "valid_from"), split_left=False
-    )
-    return joined.where(subops.held_at(F.col("valid_from"), F.col("valid_to"), F.col("timestamp"))).select(
+    # Written once: they are counted to split popular restaurants, then joined.
+    versions = materialise(versions, "subscription-versions")
+    rows = notify.fan_out(records, versions, as_of, keep=("timestamp",), carry=("valid_from", "valid_to"))
+    return rows.where(subops.held_at(F.col("valid_from"), F.col("valid_to"), F.col("timestamp"))).select(
         *NOTIFICATION_COLUMNS
     )
 

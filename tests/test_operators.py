@@ -411,3 +411,19 @@ def test_digests_never_join_a_restaurants_whole_list(spark):
     assert "flatten(" not in found._jdf.queryExecution().toString()
     got = {r.client_id: (r.restaurants, [c.adv_campaign_id for c in r.campaigns]) for r in found.collect()}
     assert got == {"a": (2, ["c4", "c3", "c", "c2", "c1", "c0"]), "b": (1, ["c"])}
+
+
+def test_campaigns_of_a_restaurant_with_many_subscribers_are_split(spark):
+    # Made-up restaurant: neither its campaigns nor its subscriptions are many, but they make 5.3 million notifications.
+    folder = new_run_dir(spark, "popular-restaurant-test")
+    value = """concat('{"restaurant_id":"r","adv_campaign_id":"c', id, '","adv_campaign_content":"x","adv_campaign_owner":"x",
+        "adv_campaign_owner_contact":"x","adv_campaign_datetime_start":0,"adv_campaign_datetime_end":9999999999,"datetime_created":0}')"""
+    records = spark.range(2300).selectExpr("'t' topic", "0 partition", "id offset", "timestamp '2026-03-15' timestamp", f"cast({value} AS binary) value")
+    records.write.parquet(f"{folder}/campaign_topic.parquet")
+    subs = spark.range(2300).selectExpr("id", "concat('c', id) client_id", "'r' restaurant_id")
+    subs.write.parquet(f"{folder}/subscriptions.parquet")
+    changes = "change_id long, op string, id long, client_id string, restaurant_id string, changed_at timestamp"
+    spark.createDataFrame([], changes).write.parquet(f"{folder}/subscription_changes.parquet")
+    told = subscriptions.notify_with_current_subscriptions(spark, folder)
+    assert "_lk" in told._jdf.queryExecution().toString()
+    assert told.count() == 2300 * 2300
