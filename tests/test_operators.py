@@ -427,3 +427,19 @@ def test_campaigns_of_a_restaurant_with_many_subscribers_are_split(spark):
     told = subscriptions.notify_with_current_subscriptions(spark, folder)
     assert "_lk" in told._jdf.queryExecution().toString()
     assert told.count() == 2300 * 2300
+
+
+def test_intervals_visit_few_pieces_however_many_overlap(spark, monkeypatch):
+    visits = []
+
+    def counted(left, *rest, **named):
+        visits.append(left.count())
+        return skew_split_join(left, *rest, **named)
+
+    monkeypatch.setattr(intervals, "skew_split_join", counted)
+    # Made-up campaigns of one restaurant that all run at the same time, and some of another that never do.
+    together = spark.range(1500).selectExpr("'r' g", "concat('c', id) i", "id s", "id + 2000 e")
+    apart = spark.range(100).selectExpr("'s' g", "concat('c', id) i", "10 * id s", "10 * id + 5 e")
+    pairs = intervals.overlapping_pairs(together.unionByName(apart), "g", "i", "s", "e", piece_starts=10)
+    assert pairs.distinct().count() == 1500 * 1499 // 2
+    assert visits[0] < 3 * 1500
